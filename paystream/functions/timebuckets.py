@@ -40,3 +40,8 @@ def day_start(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, microseconds kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day, 0-23, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(HOUR)), F.lit(24)).cast("int")

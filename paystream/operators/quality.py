@@ -215,3 +215,58 @@ def conflicting_duplicates(bronze_all: DataFrame) -> DataFrame:
         F.sum("copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
     return per_id.filter(F.col("versions") >= F.lit(2))
+
+
+def _count(df: DataFrame) -> Column:
+    return df.select(F.count(F.lit(1))).scalar()
+
+
+def _stack(spark, rows: list[tuple[str, Column]], name_col: str, value_col: str) -> DataFrame:
+    """One row per (name, scalar) pair; each scalar is a subquery evaluated once."""
+    structs = [F.struct(F.lit(n).alias(name_col), v.cast("long").alias(value_col)) for n, v in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each named layer, one row per layer."""
+    spark = next(iter(layers.values())).sparkSession
+    return _stack(spark, [(name, _count(df)) for name, df in layers.items()], "layer", "row_count")
+
+
+def quality_report(layers) -> DataFrame:
+    """Counts compared across layers; ``layers`` is a ``PaymentLayers``.
+
+    bronze_split: landed rows = rejected + valid rows. silver_ids: distinct ids
+    of the cleaned table and of valid messages = cleaned rows. The two gold
+    checks compare the cleaned rows inside windows an append-mode stream has
+    closed with the gold table's summed transaction counts.
+    """
+    from paystream.functions.timebuckets import DAY, MINUTE, bucket_start, shift
+
+    classified = layers.classified
+    split = classified.select(
+        F.count_if(F.col("rejection_reason").isNotNull()) + F.count_if(F.col("rejection_reason").isNull())
+    ).scalar()
+    valid_ids = layers.classified_all.filter(F.col("rejection_reason").isNull()).select("transaction_id")
+    all_ids = layers.settled.select("transaction_id").unionByName(valid_ids).distinct()
+    watermark = layers.watermark()
+
+    def closed_rows(seconds: int) -> Column:
+        end = shift(bucket_start(F.col("kafka_timestamp"), seconds), seconds)
+        return layers.silver.select(F.count_if(end <= watermark)).scalar()
+
+    def gold_total(gold: DataFrame) -> Column:
+        return gold.select(F.coalesce(F.sum("transaction_count"), F.lit(0))).scalar()
+
+    checks = [
+        ("bronze_split", _count(layers.bronze), split),
+        ("silver_ids", _count(all_ids), _count(layers.silver)),
+        ("merchant_metrics_total", closed_rows(5 * MINUTE), gold_total(layers.closed_merchant_metrics)),
+        ("daily_summary_total", closed_rows(DAY), gold_total(layers.closed_daily_summary)),
+    ]
+    structs = [
+        F.struct(F.lit(n).alias("check"), e.cast("long").alias("expected"), a.cast("long").alias("actual"))
+        for n, e, a in checks
+    ]
+    report = layers.spark.range(1).select(F.inline(F.array(*structs)))
+    return report.withColumn("passed", F.col("expected") == F.col("actual"))
