@@ -19,7 +19,10 @@ def iso_utc(ts: Column) -> Column:
 
 
 def dead_letter_json() -> Column:
-    """Reason, raw text and topic position of a rejected message as one JSON object."""
+    """Reason, raw text and topic position of a rejected message as one JSON object.
+
+    Every field is always present; a missing payload is written as JSON null.
+    """
     return F.to_json(
         F.struct(
             F.col("rejection_reason"),
@@ -27,5 +30,6 @@ def dead_letter_json() -> Column:
             F.col("kafka_partition"),
             F.col("kafka_offset"),
             iso_utc(F.col("kafka_timestamp")).alias("kafka_timestamp"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
