@@ -1,9 +1,11 @@
 """Learned models over cleaned transactions: decline propensity and volume anomalies.
 
 Features are built with DataFrame aggregates and joins; training uses Spark
-MLlib, which fits in distributed passes over the data. Card history is taken
-as of the end of the previous UTC day, from a per (card, day) aggregate, so it
-is point-in-time correct and never needs a card's full history in one task.
+MLlib, which fits in distributed passes over the data. Card history is
+point-in-time: long-term totals as of the end of the previous UTC day (from
+a per (card, day) aggregate) and the card's earlier payments in the same UTC
+hour (a window over (card, hour) buckets), so no step needs a card's full
+history in one task.
 """
 
 from __future__ import annotations
@@ -37,8 +39,13 @@ def decline_features(silver: DataFrame) -> DataFrame:
         F.coalesce("country", F.lit("?")).alias("country"),
         F.log1p(F.greatest(F.col("amount"), F.lit(0.0))).alias("log_amount"),
         day_start(F.col("kafka_timestamp")).alias("day"),
+        hour_start(F.col("kafka_timestamp")).alias("hour"),
+        "kafka_timestamp",
         (F.col("status") == F.lit("DECLINED")).cast("double").alias("label"),
     ).filter(~F.isnan("log_amount"))
+    # short-term history: the card's earlier payments in the same UTC hour (bursts of attempts)
+    in_hour = Window.partitionBy("card_id", "hour").orderBy("kafka_timestamp", "transaction_id")
+    rows = rows.withColumn("recent", F.row_number().over(in_hour) - F.lit(1))
     daily = rows.groupBy("card_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("declines"))
     # totals of the card's earlier active days; a card's group holds one row per day
     earlier = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,6 +64,7 @@ def decline_features(silver: DataFrame) -> DataFrame:
         "log_amount",
         "label",
         F.log1p(F.col("prior_n").cast("double")).alias("log_prior_payments"),
+        F.log1p(F.col("recent").cast("double")).alias("log_recent_payments"),
         ((F.col("prior_declines") + F.lit(1.0)) / (F.col("prior_n") + F.lit(2.0))).alias("prior_decline_rate"),
     )
 
@@ -70,7 +78,15 @@ def _merchant_rates(train: DataFrame, prior_weight: float = 20.0) -> DataFrame:
     )
 
 
-FEATURES = ["log_amount", "log_prior_payments", "prior_decline_rate", "merchant_rate", "channel_vec", "country_vec"]
+FEATURES = [
+    "log_amount",
+    "log_prior_payments",
+    "log_recent_payments",
+    "prior_decline_rate",
+    "merchant_rate",
+    "channel_vec",
+    "country_vec",
+]
 
 
 def _with_merchant_rate(df: DataFrame, rates: DataFrame, fallback) -> DataFrame:
