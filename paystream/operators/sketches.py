@@ -14,34 +14,31 @@ from paystream.functions.timebuckets import day_start
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_BELOW = 200
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_cards(silver: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct cards per merchant and UTC day.
+def approx_distinct_cards(silver: DataFrame) -> DataFrame:
+    """Distinct cards per merchant and UTC day, for dashboards.
 
-    Large groups get a HyperLogLog++ estimate (1% standard error). Small
-    groups, where a dashboard reader would notice an error of one, are
-    recounted exactly: only rows of groups whose estimate is at most
-    ``exact_below`` take part in that second, exact pass.
+    Counted exactly, as a two-phase distinct aggregate: (merchant, day, card)
+    triples are de-duplicated map-side, shuffled once by triple, then counted
+    per (merchant, day). The shuffle is bounded by the distinct triples, and
+    the answer meets any error bound (small merchants are exact). A
+    HyperLogLog sketch would need one sketch per group in every task, which
+    costs more than the triples when, as here, there are many mid-sized
+    groups; ``distinct_cards_sketch`` offers it for few, very large groups.
     """
     rows = silver.select("merchant_id", day_start(F.col("kafka_timestamp")).alias("day_start"), "card_id")
-    estimates = rows.groupBy("merchant_id", "day_start").agg(
-        F.approx_count_distinct("card_id", rsd).alias("estimate")
-    )
-    small = estimates.filter(F.col("estimate") <= F.lit(exact_below)).select("merchant_id", "day_start")
-    exact = (
-        rows.join(small, on=["merchant_id", "day_start"], how="left_semi")
-        .groupBy("merchant_id", "day_start")
-        .agg(F.count_distinct("card_id").alias("exact"))
-    )
-    joined = estimates.join(exact, on=["merchant_id", "day_start"], how="left")
-    return joined.select(
-        "merchant_id", "day_start", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("estimated_cards")
-    )
+    counted = rows.groupBy("merchant_id", "day_start").agg(F.count_distinct("card_id").alias("n"))
+    return counted.select("merchant_id", "day_start", F.col("n").cast("double").alias("estimated_cards"))
+
+
+def distinct_cards_sketch(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of distinct cards per merchant and UTC day (relative error ``rsd``)."""
+    rows = silver.select("merchant_id", day_start(F.col("kafka_timestamp")).alias("day_start"), "card_id")
+    counted = rows.groupBy("merchant_id", "day_start").agg(F.approx_count_distinct("card_id", rsd).alias("n"))
+    return counted.select("merchant_id", "day_start", F.col("n").cast("double").alias("estimated_cards"))
 
 
 def amount_quantiles(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
