@@ -270,3 +270,45 @@ def quality_report(layers) -> DataFrame:
     ]
     report = layers.spark.range(1).select(F.inline(F.array(*structs)))
     return report.withColumn("passed", F.col("expected") == F.col("actual"))
+
+
+# Gap buckets in whole seconds, inclusive bounds: (label, low, high); None is open-ended.
+ARRIVAL_GAP_BUCKETS = (
+    ("0-60", 0, 60),
+    ("61-600", 61, 600),
+    ("601-3600", 601, 3600),
+    (">3600", 3601, None),
+)
+
+
+def duplicate_arrival_gaps(classified_all: DataFrame, horizon_seconds: int = 600) -> DataFrame:
+    """How long after a transaction's first valid copy its later copies arrive.
+
+    Per gap bucket: later copies, distinct ids, and whether the bucket lies
+    beyond ``horizon_seconds`` (a dedup whose state expires after that
+    horizon would let those copies through). The first copy of an id comes
+    from a combining aggregate and joins back on the id, so no id's copies
+    are gathered in one place.
+    """
+    valid = distinct_positions(
+        classified_all.filter(F.col("rejection_reason").isNull()).select(
+            *POSITION_COLUMNS, "transaction_id", "kafka_timestamp"
+        )
+    )
+    first = valid.groupBy("transaction_id").agg(
+        F.min(F.struct("kafka_timestamp", *POSITION_COLUMNS)).alias("first"), F.count(F.lit(1)).alias("n")
+    ).filter(F.col("n") > F.lit(1))
+    later = valid.join(first, on="transaction_id").filter(
+        F.struct("kafka_timestamp", *POSITION_COLUMNS) != F.col("first")
+    )
+    gap = F.floor((F.unix_micros("kafka_timestamp") - F.unix_micros(F.col("first.kafka_timestamp"))) / F.lit(1_000_000))
+    bucket = None
+    for label, low, high in ARRIVAL_GAP_BUCKETS:
+        cond = gap >= F.lit(low) if high is None else gap.between(low, high)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    gaps = later.select("transaction_id", bucket.alias("bucket"), (gap > F.lit(horizon_seconds)).alias("beyond"))
+    return gaps.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("transaction_id").alias("ids"),
+        F.bool_or("beyond").alias("beyond_dedup_horizon"),
+    )

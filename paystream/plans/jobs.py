@@ -328,3 +328,7 @@ def decline_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.merchant_volume_anomaly(_layers(spark, tables_dir).silver)
+
+
+def duplicate_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_arrival_gaps(_layers(spark, tables_dir).classified_all)
