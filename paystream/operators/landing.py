@@ -31,10 +31,9 @@ def land(topic: DataFrame, strict: bool = True, ingested_at: Column | None = Non
     )
     # The parse sits inside a generator: Catalyst cannot push later filters
     # (validation, checks on fields) below it, so each message is parsed once
-    # instead of once per field a filter reads.
-    parsed = decoded.select(
-        F.inline(F.array(F.struct(raw_event(F.col("raw_json"), strict).alias("payload"), *decoded.columns)))
-    )
+    # instead of once per field a filter reads. The position columns pass
+    # through the generator unchanged, so a partitioning on them survives.
+    parsed = decoded.select(*decoded.columns, F.inline(F.array(F.struct(raw_event(F.col("raw_json"), strict).alias("payload")))))
     return parsed.select(
         *typed_event(F.col("payload"), strict),
         *decoded.columns,

@@ -33,7 +33,7 @@ class TableSet:
         return spark.read.format(self.fmt).load(self.path(name))
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        return spread(self.read(spark, PAYMENT_MESSAGES))
+        return spread(self.read(spark, PAYMENT_MESSAGES), ("partition", "offset"))
 
     def settled(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, SETTLED_TRANSACTIONS)
@@ -60,15 +60,17 @@ def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Use every core on a scan that yields fewer partitions than the cluster has cores.
 
     A large unsplittable file (one Parquet row group, a gzip file) reads as one
-    task; parsing its JSON then runs on one core. A round-robin repartition
-    spreads the work. Scans that already yield enough partitions, as any
-    large table does, are returned unchanged, so there is no extra shuffle.
+    task; parsing its JSON then runs on one core. Hash-partitioning on
+    ``keys`` spreads the work deterministically (a retried task sees the same
+    rows, with no sort), and a later de-duplication on those keys reuses the
+    partitioning instead of shuffling again. Scans that already yield enough
+    partitions, as any large table does, are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df

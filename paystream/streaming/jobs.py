@@ -28,9 +28,14 @@ def new_run(spark: SparkSession) -> LayerPaths:
 
 
 def topic(spark: SparkSession, tables: TableSet) -> DataFrame:
-    """The topic export as a stream, spread over the cluster's cores for parsing."""
+    """The topic export as a stream, spread over the cluster's cores for parsing.
+
+    An export is a handful of large files; hash-partitioning each micro-batch
+    on the topic position spreads the JSON parse and lets the bronze sink's
+    position de-duplication reuse the partitioning.
+    """
     stream = topic_stream(spark, tables.path(PAYMENT_MESSAGES))
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
 def ingest(spark: SparkSession, tables_dir: str, paths: LayerPaths | None = None) -> LayerPaths:
