@@ -58,6 +58,19 @@ def _trigger(writer, available_now: bool, every: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
+def with_watermark(stream: DataFrame, column: str = "kafka_timestamp", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Bound window state: rows whose window closed before the watermark are dropped by later aggregates."""
+    return stream.withWatermark(column, delay)
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True,
+                  every: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
+    """Checkpointed append of a stream to a table; with a watermark, each window is written once."""
+    w = df.writeStream.outputMode("append").format(fmt).option("path", path)
+    w = w.option("checkpointLocation", checkpoint).queryName(name)
+    return _trigger(w, available_now, every).start()
+
+
 def table_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a table incrementally: existing files first, then new ones as they land."""
     return spark.readStream.format(fmt).schema(schema).options(**(options or {})).load(path)
@@ -144,11 +157,8 @@ GOLD = {
 def stream_gold(spark: SparkSession, paths: LayerPaths, name: str, available_now: bool = True,
                 every: str = "30 seconds") -> StreamingQuery:
     """Windowed gold aggregate over the cleaned table, appended once per closed window."""
-    silver = table_stream(spark, paths.table("silver"), SILVER_SCHEMA).withWatermark("kafka_timestamp", WATERMARK_DELAY)
-    out = GOLD[name](silver)
-    w = out.writeStream.outputMode("append").format("parquet").option("path", paths.table(name))
-    w = w.option("checkpointLocation", paths.checkpoint(name)).queryName(name)
-    return _trigger(w, available_now, every).start()
+    silver = with_watermark(table_stream(spark, paths.table("silver"), SILVER_SCHEMA))
+    return append_stream(GOLD[name](silver), paths.table(name), paths.checkpoint(name), name, available_now, every)
 
 
 def read_gold(spark: SparkSession, paths: LayerPaths, name: str) -> DataFrame:
@@ -180,9 +190,9 @@ def stream_enriched_silver(spark: SparkSession, paths: LayerPaths, merchants: Da
     """Stream-to-static lookup of each new cleaned row in the merchant directory."""
     silver = table_stream(spark, paths.table("silver"), SILVER_SCHEMA)
     enriched = enrichment.enrich_merchants(silver, merchants)
-    w = enriched.writeStream.outputMode("append").format("parquet").option("path", paths.table("enriched_silver"))
-    w = w.option("checkpointLocation", paths.checkpoint("enriched_silver")).queryName("enriched_silver")
-    return _trigger(w, available_now, every).start()
+    return append_stream(
+        enriched, paths.table("enriched_silver"), paths.checkpoint("enriched_silver"), "enriched_silver", available_now, every
+    )
 
 
 def stream_dedup_within_watermark(spark: SparkSession, paths: LayerPaths, available_now: bool = True,
@@ -193,10 +203,9 @@ def stream_dedup_within_watermark(spark: SparkSession, paths: LayerPaths, availa
     arriving after its id's state expired passes again.
     """
     valid = landing.valid_rows(classified_bronze_stream(spark, paths))
-    deduped = valid.withWatermark("kafka_timestamp", delay).dropDuplicatesWithinWatermark(["transaction_id"])
-    w = deduped.writeStream.outputMode("append").format("parquet").option("path", paths.table("dedup_within_watermark"))
-    w = w.option("checkpointLocation", paths.checkpoint("dedup_within_watermark")).queryName("dedup_within_watermark")
-    return _trigger(w, available_now, every).start()
+    deduped = with_watermark(valid, delay=delay).dropDuplicatesWithinWatermark(["transaction_id"])
+    name = "dedup_within_watermark"
+    return append_stream(deduped, paths.table(name), paths.checkpoint(name), name, available_now, every)
 
 
 def run(query: StreamingQuery) -> None:

@@ -54,3 +54,25 @@ def test_positions_land_once(spark, workdir):
 
 def test_missing_quarantine_reads_empty(spark, workdir):
     assert pipeline.read_quarantine(spark, pipeline.LayerPaths(workdir)).count() == 0
+
+
+def test_dedup_within_watermark_keeps_state_only_past_the_watermark(spark, workdir):
+    """Copies inside the delay are dropped (which copy of a micro-batch survives is not ordered);
+    a copy arriving after its id's state expired passes again."""
+    from builders import message
+
+    from paystream.schemas import BRONZE_SCHEMA
+
+    paths = pipeline.LayerPaths(workdir)
+    bronze = paths.table("bronze")
+    runs = [
+        [message(event(transaction_id="a"), 1, "2026-03-01 10:00:00"), message(event(transaction_id="a"), 2, "2026-03-01 10:00:30")],
+        [message(event(transaction_id="b"), 3, "2026-03-01 11:00:00")],
+        [message(event(transaction_id="a"), 4, "2026-03-01 11:00:05")],
+    ]
+    for rows in runs:
+        sinks.insert_new_positions(landing.land(topic(spark, rows)), bronze, BRONZE_SCHEMA)
+        pipeline.run(pipeline.stream_dedup_within_watermark(spark, paths))
+    out = sorted((r["transaction_id"], r["kafka_offset"]) for r in spark.read.parquet(paths.table("dedup_within_watermark")).collect())
+    assert [i for i, _ in out] == ["a", "a", "b"]
+    assert out[0][1] in (1, 2) and out[1] == ("a", 4)
