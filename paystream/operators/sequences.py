@@ -1,9 +1,9 @@
 """Per-card sequence patterns: country hops, repeated charges, alert episodes, outliers.
 
 A card's history is never gathered into one task. Sequential questions are
-asked inside (card, hour) buckets, and a small per-bucket summary carries the
-last row across a bucket boundary, so a very busy card is spread over as many
-tasks as it has active hours.
+asked inside (card, hour) buckets that also hold a copy of the previous
+hour, so a very busy card is spread over as many tasks as it has active
+hours.
 """
 
 from __future__ import annotations
@@ -19,48 +19,41 @@ def country_hop_alerts(silver: DataFrame, within_seconds: int = HOUR) -> DataFra
     """Payments in another country than the card's previous payment, at most ``within_seconds`` later.
 
     Rows of a card are ordered by (receipt time, transaction id). A
-    predecessor less than an hour back lies in the same or the previous
-    UTC hour, so the first row of an hour bucket takes the last row of the
-    card's previous hour bucket (if that bucket is empty, the predecessor is
-    over an hour back and cannot alert).
+    predecessor at most an hour back lies in the same or the previous UTC
+    hour, so each (card, hour) bucket holds its own rows plus a copy of the
+    previous hour's rows, and one ordered window over the bucket gives every
+    own row its predecessor (if the previous hour is empty, the predecessor
+    is over an hour back and cannot alert). One shuffle of narrow rows, no
+    join, and a busy card is spread over its active hours.
     """
     if within_seconds > HOUR:
         raise ValueError("within_seconds may not exceed the one-hour bucket")
-    rows = silver.select(
-        "card_id", "transaction_id", "kafka_timestamp", "country", hour_start(F.col("kafka_timestamp")).alias("hour")
-    )
-    order = ["kafka_timestamp", "transaction_id"]
-    in_bucket = Window.partitionBy("card_id", "hour").orderBy(*order)
-    with_prev = rows.select(
-        "*",
-        F.lag("transaction_id").over(in_bucket).alias("prev_id"),
-        F.lag("kafka_timestamp").over(in_bucket).alias("prev_ts"),
-        F.lag("country").over(in_bucket).alias("prev_country"),
-    )
-    last_of_hour = rows.groupBy("card_id", "hour").agg(
-        F.max_by(F.struct("transaction_id", "kafka_timestamp", "country"), F.struct(*order)).alias("last")
-    )
-    carried = last_of_hour.select(
+    hour = hour_start(F.col("kafka_timestamp"))
+    # every row also enters the next hour's bucket as a carried copy; carried rows are
+    # older than all of that bucket's own rows, so they only ever precede its first row
+    placed = silver.select(
         "card_id",
-        shift(F.col("hour"), HOUR).alias("hour"),
-        F.col("last.transaction_id").alias("carry_id"),
-        F.col("last.kafka_timestamp").alias("carry_ts"),
-        F.col("last.country").alias("carry_country"),
+        "transaction_id",
+        "kafka_timestamp",
+        "country",
+        F.inline(
+            F.array(
+                F.struct(hour.alias("bucket"), F.lit(True).alias("own")),
+                F.struct(shift(hour, HOUR).alias("bucket"), F.lit(False).alias("own")),
+            )
+        ),
     )
-    firsts = with_prev.filter(F.col("prev_id").isNull()).join(carried, on=["card_id", "hour"], how="inner")
-    firsts = firsts.select(
+    in_bucket = Window.partitionBy("card_id", "bucket").orderBy("kafka_timestamp", "transaction_id")
+    pairs = placed.select(
         "card_id",
         "transaction_id",
         "kafka_timestamp",
         "country",
-        F.col("carry_id").alias("prev_id"),
-        F.col("carry_ts").alias("prev_ts"),
-        F.col("carry_country").alias("prev_country"),
-    )
-    inner = with_prev.filter(F.col("prev_id").isNotNull()).select(
-        "card_id", "transaction_id", "kafka_timestamp", "country", "prev_id", "prev_ts", "prev_country"
-    )
-    pairs = inner.unionByName(firsts)
+        "own",
+        F.lag("transaction_id").over(in_bucket).alias("prev_id"),
+        F.lag("kafka_timestamp").over(in_bucket).alias("prev_ts"),
+        F.lag("country").over(in_bucket).alias("prev_country"),
+    ).filter(F.col("own"))
     gap = seconds_between(F.col("kafka_timestamp"), F.col("prev_ts"))
     hops = pairs.filter(
         F.col("country").isNotNull()

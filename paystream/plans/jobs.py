@@ -40,7 +40,8 @@ def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode(TableSet(tables_dir).messages(spark))
+    # a narrow projection with nothing to parse: read the topic as it is stored
+    return decode(TableSet(tables_dir).read(spark, "payment_messages"))
 
 
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
