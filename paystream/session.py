@@ -35,12 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a machine-local folder would not survive a lost executor, so an
     unset setting is an error there.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this job")
         root = tempfile.mkdtemp(prefix="paystream-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root

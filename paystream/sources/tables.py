@@ -70,7 +70,11 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     partitioning instead of shuffling again. Scans that already yield enough
     partitions, as any large table does, are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without a SparkContext (Spark Connect): leave the plan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
