@@ -88,19 +88,37 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
     """Same card, merchant and amount charged ``min_charges`` or more times within ``span_seconds``.
 
     A row qualifies when its group has at least ``min_charges`` rows in
-    [row, row + span). Counting uses a range frame on epoch microseconds.
-    Qualifying rows are then reported greedily: a row is reported when it is
-    the group's first or at least ``span`` after the last reported one. Only
-    qualifying rows reach that per-group pass.
+    [row, row + span). Counting uses a range frame on epoch microseconds
+    inside (group, span-long bucket) partitions, so a busy group is spread
+    over its buckets. Qualifying rows are then reported greedily: a row is
+    reported when it is the group's first or at least ``span`` after the last
+    reported one. Only qualifying rows reach that sequential per-group pass.
     """
     span = span_seconds * MICROS_PER_SECOND
-    rows = silver.select(
-        "card_id", "merchant_id", "amount", "transaction_id", F.unix_micros("kafka_timestamp").alias("ts")
+    ts = F.unix_micros("kafka_timestamp")
+    bucket = F.floor(ts / F.lit(span)).cast("long")
+    # rows in [r, r + span) lie in r's span-long bucket or the next one: each bucket
+    # holds its own rows plus a copy of the next bucket's rows, so the count for an
+    # own row never needs the rest of its group
+    placed = silver.select(
+        "card_id",
+        "merchant_id",
+        "amount",
+        "transaction_id",
+        ts.alias("ts"),
+        F.inline(
+            F.array(
+                F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
+                F.struct((bucket - F.lit(1)).alias("bucket"), F.lit(False).alias("own")),
+            )
+        ),
     )
     group = ["card_id", "merchant_id", "amount"]
-    ahead = Window.partitionBy(*group).orderBy("ts").rangeBetween(0, span - 1)
-    counted = rows.withColumn("charges", F.count(F.lit(1)).over(ahead))
-    qualifying = counted.filter(F.col("charges") >= F.lit(min_charges))
+    ahead = Window.partitionBy(*group, "bucket").orderBy("ts").rangeBetween(0, span - 1)
+    counted = placed.withColumn("charges", F.count(F.lit(1)).over(ahead)).filter(F.col("own"))
+    qualifying = counted.filter(F.col("charges") >= F.lit(min_charges)).select(
+        *group, "transaction_id", "ts", "charges"
+    )
     schema = "card_id string, merchant_id string, amount double, transaction_id string, ts long, charges long"
 
     def report(pdf: pd.DataFrame) -> pd.DataFrame:

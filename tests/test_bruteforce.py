@@ -217,3 +217,35 @@ def test_volume_anomaly_finds_an_injected_spike(spark):
 
     rows = models.merchant_volume_anomaly(build(spark, times)).collect()
     assert [(r["hour_start"].strftime("%d %H"), r["direction"]) for r in rows] == [("10 12", "spike")]
+
+
+def test_repeat_charge_bursts_on_random_made_up_rows(spark):
+    # made-up payments: a few cards charging a few amounts at random minutes, dense enough for bursts
+    import random
+
+    from pyspark.sql import types as T
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        at = base + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
+        rows.append((f"t{i:04d}", f"c{rng.randrange(3)}", "m1", float(rng.choice([10, 20])), at))
+    rows.append(("edge1", "c9", "m1", 5.0, base + dt.timedelta(minutes=9, seconds=59)))
+    rows.append(("edge2", "c9", "m1", 5.0, base + dt.timedelta(minutes=10, seconds=1)))
+    rows.append(("edge3", "c9", "m1", 5.0, base + dt.timedelta(minutes=19, seconds=58)))
+    schema = T.StructType(
+        [
+            T.StructField("transaction_id", T.StringType()),
+            T.StructField("card_id", T.StringType()),
+            T.StructField("merchant_id", T.StringType()),
+            T.StructField("amount", T.DoubleType()),
+            T.StructField("kafka_timestamp", T.TimestampType()),
+        ]
+    )
+    df = spark.createDataFrame(rows, schema)
+    got = {(r["card_id"], r["merchant_id"], r["amount"], int(r["first_at"].replace(tzinfo=dt.timezone.utc).timestamp() * 1e6), r["charges"])
+           for r in sequences.repeat_charge_bursts(df).collect()}
+    want = brute_bursts([dict(zip(["transaction_id", "card_id", "merchant_id", "amount", "kafka_timestamp"], r)) for r in rows])
+    assert got == want
+    assert any(key[0] == "c9" for key in want)
