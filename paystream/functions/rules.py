@@ -1,7 +1,7 @@
 """Validation rules and the lateness flag.
 
 A payment is rejected for the first rule that holds, in the order below; the
-order and the reason strings are part of the table contract downstream
+order and the reason strings are relied on downstream
 (quarantine, dead letters, dashboards), so callers append rules rather than
 reorder them.
 """
