@@ -21,6 +21,7 @@ per table; use a transactional table format where several writers share one.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,17 @@ def insert_new_positions(batch: DataFrame, path: str, schema: T.StructType,
         rows.unpersist()
 
 
-def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",)) -> None:
-    """Append rows whose key the table lacks (insert-only; existing rows are never updated)."""
+def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",),
+                    lookback: dt.timedelta | None = None, time_column: str = "kafka_timestamp") -> None:
+    """Append rows whose key the table lacks (insert-only; existing rows are never updated).
+
+    By default every key ever written is checked. ``lookback`` limits the
+    check to table rows received at most that long before the batch's
+    earliest row: the table is appended in receipt order, so Parquet
+    statistics then skip old files and the check stops growing with history.
+    It is opt-in because a copy arriving after the look-back would be
+    inserted again.
+    """
     spark = batch.sparkSession
     keys = list(keys)
     rows = batch.persist()
@@ -82,7 +92,13 @@ def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Seq
         batch_keys = rows.select(*keys).distinct()
         if has_at_most(batch_keys, BATCH_KEYS_BROADCAST_MAX):
             batch_keys = F.broadcast(batch_keys)
-        existing = scan_or_empty(spark, path, schema).select(*keys).join(batch_keys, on=keys, how="left_semi")
+        table = scan_or_empty(spark, path, schema)
+        if lookback is not None:
+            earliest = rows.agg(F.min(time_column)).first()[0]
+            if earliest is None:
+                return
+            table = table.filter(F.col(time_column) >= F.lit(earliest - lookback))
+        existing = table.select(*keys).join(batch_keys, on=keys, how="left_semi")
         append(rows.join(existing, on=keys, how="left_anti"), path)
     finally:
         rows.unpersist()

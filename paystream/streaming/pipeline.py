@@ -17,6 +17,7 @@ Sinks:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -94,12 +95,15 @@ def stream_bronze(topic: DataFrame, paths: LayerPaths, available_now: bool = Tru
 
 
 # silver and quarantine
-def silver_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Valid rows, one survivor per id within the batch, inserted only for unseen ids."""
+def silver_writer(path: str, lookback: dt.timedelta | None = None) -> Callable[[DataFrame, int], None]:
+    """Valid rows, one survivor per id within the batch, inserted only for unseen ids.
+
+    ``lookback`` (opt-in) bounds how far back the cleaned table is checked for an id.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         survivors = cleansing.dedup_transactions(landing.valid_rows(batch))
-        sinks.insert_new_keys(survivors.select(*SILVER_COLUMNS), path, SILVER_SCHEMA)
+        sinks.insert_new_keys(survivors.select(*SILVER_COLUMNS), path, SILVER_SCHEMA, lookback=lookback)
 
     return write
 
@@ -123,12 +127,13 @@ def classified_bronze_stream(spark: SparkSession, paths: LayerPaths, max_files:
 
 def stream_silver(spark: SparkSession, paths: LayerPaths, settled: DataFrame | None = None,
                   available_now: bool = True, every: str = "30 seconds",
-                  writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                  writer: Callable[[DataFrame, int], None] | None = None,
+                  lookback: dt.timedelta | None = None) -> StreamingQuery:
     """Insert new valid transactions into the cleaned table; creates it (from ``settled``) on first use."""
     sinks.ensure_table(spark, paths.table("silver"), settled.select(*SILVER_COLUMNS) if settled is not None else None,
                        SILVER_SCHEMA)
     stream = classified_bronze_stream(spark, paths)
-    w = stream.writeStream.foreachBatch(writer or silver_writer(paths.table("silver")))
+    w = stream.writeStream.foreachBatch(writer or silver_writer(paths.table("silver"), lookback))
     w = w.option("checkpointLocation", paths.checkpoint("silver")).queryName("silver")
     return _trigger(w, available_now, every).start()
 
