@@ -92,7 +92,9 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
     inside (group, span-long bucket) partitions, so a busy group is spread
     over its buckets. Qualifying rows are then reported greedily: a row is
     reported when it is the group's first or at least ``span`` after the last
-    reported one. Only qualifying rows reach that sequential per-group pass.
+    reported one. Only qualifying rows reach that sequential pass, and it runs
+    per run of consecutive span-long buckets with qualifying rows, since the
+    chain restarts after an empty bucket.
     """
     span = span_seconds * MICROS_PER_SECOND
     ts = F.unix_micros("kafka_timestamp")
@@ -117,15 +119,28 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
     ahead = Window.partitionBy(*group, "bucket").orderBy("ts").rangeBetween(0, span - 1)
     counted = placed.withColumn("charges", F.count(F.lit(1)).over(ahead)).filter(F.col("own"))
     qualifying = counted.filter(F.col("charges") >= F.lit(min_charges)).select(
-        *group, "transaction_id", "ts", "charges"
+        *group, "transaction_id", "ts", "charges", "bucket"
     )
-    schema = "card_id string, merchant_id string, amount double, transaction_id string, ts long, charges long"
+    # Reports are at least a span apart, so a bucket holds at most one, and a report
+    # two buckets back cannot hold back the current bucket: the greedy chain restarts
+    # after every bucket without qualifying rows. Runs of consecutive non-empty buckets
+    # (gaps and islands over the group's distinct buckets) are independent.
+    buckets = qualifying.select(*group, "bucket").distinct()
+    by_bucket = Window.partitionBy(*group).orderBy("bucket")
+    runs = buckets.withColumn(
+        "run",
+        F.sum(
+            F.when(F.col("bucket") - F.lag("bucket").over(by_bucket) == F.lit(1), F.lit(0)).otherwise(F.lit(1))
+        ).over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    chained = qualifying.join(runs, on=[*group, "bucket"]).drop("bucket")
+    schema = "card_id string, merchant_id string, amount double, transaction_id string, ts long, charges long, run long"
 
     def report(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "transaction_id"], kind="mergesort")
         return _report_bursts(pdf, span)
 
-    reported = qualifying.groupBy(*group).applyInPandas(report, schema=schema)
+    reported = chained.groupBy(*group, "run").applyInPandas(report, schema=schema)
     return reported.select(*group, F.timestamp_micros("ts").alias("first_at"), "charges")
 
 
