@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.timebuckets import day_start
-from paystream.operators.gold import volume_measures
 
 # Largest directory (rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -84,6 +83,24 @@ def category_daily_volume(silver: DataFrame, merchants: DataFrame, broadcast_max
     )
 
 
-def volume_by(silver: DataFrame, *keys) -> DataFrame:
-    """The three volume measures per arbitrary keys."""
-    return silver.groupBy(*keys).agg(*volume_measures())
+INACTIVE_STATUSES = ("suspended", "closed")
+
+
+def inactive_merchant_payments(silver: DataFrame, merchants: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Cleaned payments at merchants the directory lists as suspended or closed, per merchant.
+
+    Payments are reduced per merchant first (one row per merchant crosses the
+    join), then matched to the directory's status exactly as written.
+    """
+    per_merchant = silver.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("status") == F.lit("APPROVED")).alias("approved"),
+        F.sum("amount").alias("total_amount"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
+    )
+    inactive = directory(merchants).filter(F.col("merchant_status").isin(*INACTIVE_STATUSES))
+    attrs = small_side(inactive.select("merchant_id", "merchant_name", "merchant_status"), broadcast_max_rows)
+    return per_merchant.join(attrs, on="merchant_id", how="inner").select(
+        "merchant_id", "merchant_name", "merchant_status", "payments", "approved", "total_amount", "first_seen", "last_seen"
+    )

@@ -333,3 +333,8 @@ def merchant_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_arrival_gaps(_layers(spark, tables_dir).classified_all)
+
+
+def inactive_merchant_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = _layers(spark, tables_dir)
+    return enrichment.inactive_merchant_payments(layers.silver, layers.merchants)

@@ -37,6 +37,10 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def odd_tables():
+    """The small damaged copy of the tables (nulls, repeated rows and keys), when present."""
     from support import tables_dir
 
-    return tables_dir("odd")
+    folder = tables_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no damaged table copy next to the scale folders")
+    return folder
