@@ -43,11 +43,11 @@ def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("trans
     return source.join(target.select(*keys), on=keys, how="left_anti")
 
 
-def refine(settled: DataFrame, classified: DataFrame) -> DataFrame:
+def refine(settled: DataFrame, classified: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """Existing cleaned rows unchanged, plus the surviving valid message of every unseen id."""
     survivors = dedup_transactions(classified.filter(F.col("rejection_reason").isNull()))
     unseen = new_keys(survivors, settled)
-    return settled.select(*SILVER_COLUMNS).unionByName(unseen.select(*SILVER_COLUMNS))
+    return settled.select(*columns).unionByName(unseen.select(*columns))
 
 
 def unseen_transactions(settled: DataFrame, classified: DataFrame) -> DataFrame:

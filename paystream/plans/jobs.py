@@ -145,7 +145,8 @@ def card_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = _layers(spark, tables_dir)
+    checkpoint_root(spark)
+    layers = _layers(spark, tables_dir).narrowed()
     return quality.reconcile(layers.bronze_all, layers.quarantine, layers.silver)
 
 
@@ -154,7 +155,8 @@ def silver_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = _layers(spark, tables_dir)
+    checkpoint_root(spark)
+    layers = _layers(spark, tables_dir).narrowed()
     return quality.layer_counts(
         {
             "bronze": layers.bronze,
@@ -168,7 +170,8 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = _layers(spark, tables_dir)
+    checkpoint_root(spark)
+    layers = _layers(spark, tables_dir).narrowed()
     return quality.quality_report(layers)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paystream.functions.timebuckets import shift
 from paystream.operators import cleansing, gold, landing
+from paystream.schemas import POSITION_COLUMNS
 from paystream.sources.tables import TableSet
 
 # Watermark delay of the streaming gold jobs, in seconds.
@@ -110,3 +111,53 @@ class PaymentLayers:
     @cached_property
     def closed_daily_summary(self) -> DataFrame:
         return gold.closed_before(self.daily_summary, self.watermark(), "day_end")
+
+    def narrowed(self) -> PaymentLayers:
+        """Layers for reports that read many of them at once, with the topic parsed once.
+
+        The classified messages are projected to the columns that counts and
+        gold aggregates read and materialised with a reliable checkpoint;
+        bronze, quarantine, silver and gold then derive from that narrow copy
+        instead of each parsing the topic again.
+        """
+        return NarrowLayers(self)
+
+
+# Columns counts, reconciliation and gold aggregates read.
+NARROW_COLUMNS = (
+    *POSITION_COLUMNS,
+    "kafka_timestamp",
+    "transaction_id",
+    "rejection_reason",
+    "card_id",
+    "merchant_id",
+    "amount",
+    "country",
+    "channel",
+    "status",
+    "is_late",
+)
+
+
+class NarrowLayers(PaymentLayers):
+    """``PaymentLayers`` over a materialised, narrow copy of the classified messages."""
+
+    def __init__(self, base: PaymentLayers):
+        super().__init__(base.spark, base.tables, base.strict)
+        self._base = base
+
+    @cached_property
+    def classified_all(self) -> DataFrame:
+        return self._base.classified_all.select(*NARROW_COLUMNS).checkpoint()
+
+    @cached_property
+    def bronze_all(self) -> DataFrame:
+        return self.classified_all
+
+    @cached_property
+    def settled(self) -> DataFrame:
+        return self._base.settled.select(*NARROW_COLUMNS)
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return cleansing.refine(self.settled, self.classified_all, columns=NARROW_COLUMNS)
