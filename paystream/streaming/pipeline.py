@@ -159,9 +159,14 @@ GOLD = {
 }
 
 
+# Processing-time trigger of each continuous gold stream.
+GOLD_EVERY = {"merchant_metrics": "30 seconds", "velocity_alerts": "60 seconds", "daily_summary": "1 hour"}
+
+
 def stream_gold(spark: SparkSession, paths: LayerPaths, name: str, available_now: bool = True,
-                every: str = "30 seconds") -> StreamingQuery:
+                every: str | None = None) -> StreamingQuery:
     """Windowed gold aggregate over the cleaned table, appended once per closed window."""
+    every = every or GOLD_EVERY[name]
     silver = with_watermark(table_stream(spark, paths.table("silver"), SILVER_SCHEMA))
     return append_stream(GOLD[name](silver), paths.table(name), paths.checkpoint(name), name, available_now, every)
 
