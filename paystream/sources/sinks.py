@@ -10,7 +10,8 @@ The anti-join reads only the key columns of the table, and first narrows
 them to the keys of the batch, so history is not shuffled:
 
 * position keys (partition, offset) grow with time, so the table scan is
-  filtered to the batch's offset range and Parquet statistics skip old files;
+  filtered to the batch's offset range in each topic partition and Parquet
+  statistics skip old files;
 * transaction ids are random, so the batch's ids (bounded by the trigger
   size) are broadcast and semi-joined against the table's id column.
 
@@ -33,6 +34,8 @@ from paystream.sources.tables import scan_or_empty
 
 # Largest number of batch keys broadcast to filter a table's key column.
 BATCH_KEYS_BROADCAST_MAX = 5_000_000
+# Most topic partitions whose offset ranges are pushed to the scan one by one.
+MAX_RANGE_TERMS = 1024
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -61,14 +64,21 @@ def insert_new_positions(batch: DataFrame, path: str, schema: T.StructType,
     partition_col, offset_col = positions
     rows = batch.dropDuplicates(list(positions)).persist()
     try:
-        bounds = rows.agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).first()
-        if bounds["lo"] is None:
+        # one row per topic partition in the batch: bounded by the topic's partition count
+        bounds = rows.groupBy(partition_col).agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).collect()
+        if not bounds:
             return
-        existing = (
-            scan_or_empty(spark, path, schema)
-            .filter(F.col(offset_col).between(bounds["lo"], bounds["hi"]))
-            .select(*positions)
-        )
+        if len(bounds) <= MAX_RANGE_TERMS:
+            ranges = [
+                (F.col(partition_col) == F.lit(b[partition_col])) & F.col(offset_col).between(b["lo"], b["hi"])
+                for b in bounds
+            ]
+            in_range = ranges[0]
+            for r in ranges[1:]:
+                in_range = in_range | r
+        else:
+            in_range = F.col(offset_col).between(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds))
+        existing = scan_or_empty(spark, path, schema).filter(in_range).select(*positions)
         append(rows.join(existing, on=list(positions), how="left_anti"), path)
     finally:
         rows.unpersist()
