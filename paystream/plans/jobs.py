@@ -341,3 +341,7 @@ def duplicate_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inactive_merchant_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
     return enrichment.inactive_merchant_payments(layers.silver, layers.merchants)
+
+
+def distinct_cards_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.distinct_cards_sketch(_layers(spark, tables_dir).silver)

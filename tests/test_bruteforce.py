@@ -249,3 +249,13 @@ def test_repeat_charge_bursts_on_random_made_up_rows(spark):
     want = brute_bursts([dict(zip(["transaction_id", "card_id", "merchant_id", "amount", "kafka_timestamp"], r)) for r in rows])
     assert got == want
     assert any(key[0] == "c9" for key in want)
+
+
+def test_distinct_cards_sketch_error(spark, folder, silver_rows):
+    exact = collections.defaultdict(set)
+    for r in silver_rows:
+        exact[(r["merchant_id"], day(r["kafka_timestamp"]))].add(r["card_id"])
+    got = {(r["merchant_id"], r["day_start"]): r["estimated_cards"] for r in jobs.distinct_cards_sketch(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for key, cards in exact.items():
+        assert abs(got[key] - len(cards)) <= max(1.0, 0.05 * len(cards)), key
