@@ -201,10 +201,13 @@ def test_decline_model_beats_chance_on_held_out_rows(spark):
     from paystream.operators import models
 
     scored = jobs.decline_propensity_model(spark, support.tables_dir("sf0.1")).cache()
-    assert scored.count() > 10_000
-    assert models.holdout_auc(scored) > 0.52
-    stats = scored.agg(F.avg("declined").alias("rate"), F.avg("decline_probability").alias("predicted")).first()
-    assert abs(stats["rate"] - stats["predicted"]) < 0.01
+    try:
+        assert scored.count() > 10_000
+        assert models.holdout_auc(scored) > 0.52
+        stats = scored.agg(F.avg("declined").alias("rate"), F.avg("decline_probability").alias("predicted")).first()
+        assert abs(stats["rate"] - stats["predicted"]) < 0.01
+    finally:
+        scored.unpersist()
 
 
 def test_volume_anomaly_finds_an_injected_spike(spark):

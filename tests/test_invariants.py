@@ -21,18 +21,21 @@ def test_layer_invariants(spark, small_tables):
     ).first()
     assert split["all"] == split["valid"] + split["rejected"] == layers.bronze.count()
     silver = layers.silver.cache()
-    rows = silver.count()
-    assert silver.select("transaction_id").distinct().count() == rows
-    assert layers.merchant_metrics.agg(F.sum("transaction_count")).first()[0] == rows
-    assert layers.daily_summary.agg(F.sum("transaction_count")).first()[0] == rows
-    sliding = gold.velocity_alerts(silver, min_count=1)
-    assert sliding.agg(F.sum("txn_count_in_window")).first()[0] == 5 * rows
+    try:
+        rows = silver.count()
+        assert silver.select("transaction_id").distinct().count() == rows
+        assert layers.merchant_metrics.agg(F.sum("transaction_count")).first()[0] == rows
+        assert layers.daily_summary.agg(F.sum("transaction_count")).first()[0] == rows
+        sliding = gold.velocity_alerts(silver, min_count=1)
+        assert sliding.agg(F.sum("txn_count_in_window")).first()[0] == 5 * rows
+    finally:
+        silver.unpersist()
 
 
 def test_stream_equals_batch_over_closed_windows(spark, small_tables, workdir):
     """Silver arrives in three receipt-ordered batches; the appended gold equals the closed batch gold."""
     layers = PaymentLayers(spark, small_tables)
-    silver = layers.silver.select(*SILVER_COLUMNS).cache()
+    silver = layers.silver.select(*SILVER_COLUMNS)
     ordered = silver.withColumn("s", F.unix_seconds("kafka_timestamp"))
     lo, hi = ordered.agg(F.min("s"), F.max("s")).first()
     edges = [lo, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi + 1]

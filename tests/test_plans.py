@@ -11,6 +11,12 @@ import pytest
 from paystream.plans import jobs
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Plans are read without cached data standing in for scans."""
+    spark.catalog.clearCache()
+
+
 def plan_text(df, mode="formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
