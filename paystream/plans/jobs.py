@@ -224,15 +224,21 @@ def card_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.merchant_report(_layers(spark, tables_dir).closed_merchant_metrics)
+    # the gold table and its watermark both read silver: parse the topic once
+    checkpoint_root(spark)
+    return reports.merchant_report(_layers(spark, tables_dir).narrowed().closed_merchant_metrics)
 
 
 def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.alert_report(_layers(spark, tables_dir).closed_velocity_alerts)
+    # the gold table and its watermark both read silver: parse the topic once
+    checkpoint_root(spark)
+    return reports.alert_report(_layers(spark, tables_dir).narrowed().closed_velocity_alerts)
 
 
 def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_report(_layers(spark, tables_dir).closed_daily_summary)
+    # the gold table and its watermark both read silver: parse the topic once
+    checkpoint_root(spark)
+    return reports.daily_report(_layers(spark, tables_dir).narrowed().closed_daily_summary)
 
 
 # merchant directory
