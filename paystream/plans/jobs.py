@@ -305,7 +305,9 @@ def amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_hitter_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.heavy_hitter_merchants(_layers(spark, tables_dir).silver)
+    # per-merchant counts and their total both read silver: parse the topic once
+    checkpoint_root(spark)
+    return sketches.heavy_hitter_merchants(_layers(spark, tables_dir).narrowed().silver)
 
 
 # sequences, graph and models
@@ -322,12 +324,15 @@ def velocity_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.amount_outliers(_layers(spark, tables_dir).silver)
+    # per-card medians and the rows compared with them both read silver: parse the topic once
+    checkpoint_root(spark)
+    return sequences.amount_outliers(_layers(spark, tables_dir).narrowed().silver)
 
 
 def card_merchant_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    layers = _layers(spark, tables_dir)
+    # edges and the alerts they are cut by both read silver: parse the topic once
+    layers = _layers(spark, tables_dir).narrowed()
     return graph.card_merchant_rings(layers.silver, layers.velocity_alerts)
 
 
