@@ -14,12 +14,16 @@ from importlib import resources
 _SQL = resources.files("paystream.plans") / "sql"
 
 
-def statement(name: str) -> str:
+def compose(body: str) -> str:
+    """One statement: the shared layer CTEs followed by ``body``, a final SELECT over them."""
     layers = (_SQL / "layers.sql").read_text()
-    body = (_SQL / f"{name}.sql").read_text()
     return f"WITH\n{layers}\n{body}"
 
 
+def statement(name: str) -> str:
+    return compose((_SQL / f"{name}.sql").read_text())
+
+
 def statements() -> dict[str, str]:
     names = sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "layers.sql")
     return {name: statement(name) for name in names}
