@@ -1,11 +1,11 @@
-"""Rings of alerted cards linked through the merchants they used while alerted.
-
-Connected components of a bipartite card–merchant graph, computed by
-iterated minimum-label propagation with DataFrame joins and aggregates.
-Each round is two combining aggregates; the loop on the driver only decides
-whether another round is needed (one count per round). Lineage is cut with
-``checkpoint()`` every round, into the session's shared checkpoint folder
-(``spark.checkpoint.dir``).
+"""Connected components of large graphs, and rings of alerted cards built on them.
+
+Components come from alternating "large-star" and "small-star" steps: every
+node hands the smallest node it knows to its neighbours, which turns each
+component into a star around its smallest node within a number of rounds that
+grows with the logarithm of the graph's size, whatever its diameter. Each step
+is a combining aggregate and a join. Lineage is cut with ``checkpoint()`` every
+round, into the session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from paystream.functions.timebuckets import MINUTE, bucket_start, shift
 
-MAX_ROUNDS = 200
-
-
 def alert_edges(silver: DataFrame, alerts: DataFrame, size_minutes: int = 5) -> DataFrame:
     """Distinct (card, merchant) pairs with a payment inside one of the card's alert windows.
 
@@ -33,28 +30,47 @@ def alert_edges(silver: DataFrame, alerts: DataFrame, size_minutes: int = 5) ->
     return hits.select("card_id", "merchant_id").distinct()
 
 
-def connected_cards(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges(a, b)`` with the smallest node of its component: ``(node, component)``.
+
+    Edges are undirected; repeated edges and loops are allowed, nodes are of
+    any orderable type. A node that appears only in loops is left out.
+    """
+    edges = edges.toDF("a", "b").where("a <> b")
+    state = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return labels.union(edges.select("b", "b").distinct())
+
+
+def connected_cards(edges: DataFrame) -> DataFrame:
     """Label every card with the least card id of its component: (card_id, ring_id)."""
-    # the edge list is read every round: materialise it once
     edges = edges.checkpoint()
-    labels = edges.select("card_id").distinct().withColumn("ring_id", F.col("card_id"))
-    for _ in range(max_rounds):
-        merchant_label = (
-            edges.join(labels, on="card_id").groupBy("merchant_id").agg(F.min("ring_id").alias("m_label"))
-        )
-        offered = edges.join(merchant_label, on="merchant_id").groupBy("card_id").agg(F.min("m_label").alias("offer"))
-        updated = labels.join(offered, on="card_id", how="left").select(
-            "card_id",
-            F.least(F.col("ring_id"), F.coalesce(F.col("offer"), F.col("ring_id"))).alias("ring_id"),
-            (F.col("offer") < F.col("ring_id")).alias("changed"),
-        )
-        # a reliable checkpoint per round keeps each round's plan short
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("card_id", "ring_id")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # a merchant's cards all link to its least card: the same components, without the merchants
+    hub = edges.groupBy("merchant_id").agg(F.min("card_id").alias("hub"))
+    linked = connected_components(edges.join(hub, on="merchant_id").select("card_id", "hub"))
+    cards = edges.select("card_id").distinct()
+    return cards.join(linked, cards["card_id"] == linked["node"], "left").select(
+        "card_id", F.coalesce("component", "card_id").alias("ring_id")
+    )
 
 
 def card_merchant_rings(silver: DataFrame, alerts: DataFrame) -> DataFrame:
