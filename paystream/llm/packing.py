@@ -18,6 +18,7 @@ an empty result.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ class WordTokenizer:
 
     Such a tokenizer gives the same ids for a text as for its white-space
     separated words one after the other, so words met before are looked up.
+    Two generations of words are remembered; the older goes when the newer is full.
     """
 
     def __init__(self, path: str):
@@ -49,22 +51,30 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        ordered = list(words)
-        encoded = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in ordered], add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(ordered, encoded)}
+        found = {w: self._older[w] for w in words if w in self._older}
+        fresh = [w for w in words if w not in found]
+        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
+        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded))
+        if len(self._known) > CACHED_WORDS:
+            self._older, self._known = self._known, {}
+        self._known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_WORD_BYTES)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.encode().split() for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        fresh = self._learn({w for words in split for w in words if w not in known})
-        out = [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in split]
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_WORD_BYTES)
-        return out
+        ids = [list(map(self._known.get, words)) for words in split]
+        fresh = self._learn({w for words, known in zip(split, ids) for w, i in zip(words, known) if i is None})
+        return [b"".join([fresh[w] if i is None else i for w, i in zip(words, known)]) for words, known in zip(split, ids)]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process, so that its tasks share the words they have met."""
+    return WordTokenizer(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
@@ -77,7 +87,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, id_co
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
