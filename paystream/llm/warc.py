@@ -9,7 +9,7 @@ Records with equal payloads are stored once: the smallest page id is a
 ``response``, the others are ``revisit`` records that refer to it and carry the
 payload's length and digest in their headers.
 
-Archives lie in the cluster's shared folder. Every task attempt writes files of
+Archives are compressed record by record, as is usual for web archives, and lie in the cluster's shared folder. Every task attempt writes files of
 its own, and the list of written files, committed by Spark, names those that
 count; a retried task leaves at most an unlisted file.
 
@@ -22,9 +22,11 @@ table gives an empty result.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,18 +100,19 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, at = _located(folder)
-        path, out = f"{at}/{uuid.uuid4().hex}.warc", None
+        path, out = f"{at}/{uuid.uuid4().hex}.warc.gz", None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 if out is None:
                     store.create_dir(at)
-                    out = store.open_output_stream(path)
+                    out = store.open_output_stream(path, compression=None)
                 if row["chunk"] == 0:
-                    out.write(_head(row))
-                out.write(row["data"] or b"")
+                    packer = zlib.compressobj(4, wbits=31)
+                    out.write(packer.compress(_head(row)))
+                out.write(packer.compress(row["data"] or b""))
                 if row["last"]:
-                    out.write(b"\r\n\r\n")
+                    out.write(packer.compress(b"\r\n\r\n") + packer.flush())
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path.rsplit("/", 1)[1]]})
@@ -186,7 +189,7 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK, with_data: bool = Tru
             for path in batch.column("path").to_pylist():
                 store, at = _located(path)
                 rows, held = [], 0
-                with io.BufferedReader(store.open_input_file(at), 1 << 16) as stream:
+                with io.BufferedReader(gzip.open(store.open_input_file(at)), 1 << 16) as stream:
                     for row in _records(stream, chunk, with_data):
                         rows.append(row)
                         held += len(row[-1] or b"")
