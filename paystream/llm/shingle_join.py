@@ -118,13 +118,17 @@ def _summary(values: np.ndarray) -> tuple:
     return len(values), _digest(values, 1), _digest(values, 2), _digest(prefix, 3), prefix.astype(np.int64)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough; only texts of documents in a pair are read into sets."""
+    pairs = tables.keep(pairs, "shingle-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = _sets(docs.join(wanted, "doc_id", "left_semi"), ranks, lambda values: (values.astype(np.int64),), "items array<long>")
+    sets = tables.keep(sets, "shingle-full")
     left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     union = F.size("_a") + F.size("_b") - shared
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * union).select("a", "b")
+    return tables.keep(pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * union).select("a", "b"), "shingle-links")
 
 
 def _may_match(n: str, m: str) -> F.Column:
@@ -132,9 +136,13 @@ def _may_match(n: str, m: str) -> F.Column:
 
 
 def _enough(shared: str, n: str, m: str) -> F.Column:
-    """Similar sets share ``SHARED`` shingles in their prefixes, or as many as they must share at all."""
+    """Whether two sets can still be similar that share so many shingles within their prefixes.
+
+    What lies behind a prefix adds at most its own length to the intersection.
+    """
     needed = F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
-    return F.col(shared) >= F.least(F.lit(SHARED), needed)
+    behind = F.greatest(F.lit(0), F.ceil(PERCENT * F.greatest(n, m) / 100) - SHARED)
+    return F.col(shared) >= needed - behind
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,26 +160,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members.join(groups.select("n", "prefix_hash", "grp"), ["n", "prefix_hash"]).select("member", "grp", "n"), "shingle-groups"
     )
 
-    entries = groups.select("grp", "n", F.explode("prefix").alias("shingle"))
-    hubs = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct("grp", "n")).alias("hub")).where("k > 1")
-    met = tables.keep(entries.join(hubs.drop("k"), "shingle"), "shingle-entries")
+    entries = groups.select("grp", F.explode("prefix").alias("shingle"))
+    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    met = tables.keep(entries.join(common, "shingle"), "shingle-entries")
 
+    # the group that shares most with others is the likely original of a family and serves as its hub
+    weights = met.groupBy("grp").agg(F.sum("k").alias("weight")).join(inside.where("member = grp").select("grp", "n"), "grp")
+    weights = weights.select("grp", F.struct((F.col("weight") / F.col("n")).alias("weight"), "grp", "n").alias("me"))
+    weighed = tables.keep(met.select("shingle", "grp").join(weights, "grp"), "shingle-weights")
+    hubs = weighed.groupBy("shingle").agg(F.max("me").alias("hub"))
     hub_pairs = (
-        met.where(F.col("grp") != F.col("hub.grp"))
-        .select("grp", "n", F.col("hub.grp").alias("hub"), F.col("hub.n").alias("m"))
-        .where(_may_match("n", "m"))
-        .groupBy("grp", "n", "hub", "m").agg(F.count(F.lit(1)).alias("k"))
-        .where(_enough("k", "n", "m"))
-        .groupBy("grp").agg(F.max_by("hub", F.struct("k", "hub")).alias("hub"))
+        weighed.join(hubs, "shingle").where("grp <> hub.grp")
+        .groupBy("grp", F.col("me.n").alias("n"), "hub").agg(F.count(F.lit(1)).alias("k")).withColumn("m", F.col("hub.n"))
+        .where(_may_match("n", "m")).where(_enough("k", "n", "m"))
+        .groupBy("grp").agg(F.max(F.struct("k", "hub")).alias("best"))
+        .select("grp", "best.hub.grp")
     )
     first = inside.where("member <> grp").select("member", "grp").union(hub_pairs).toDF("a", "b")
-    first = tables.keep(first, "shingle-pairs")
-
-    # full sets of every document that may have a partner
-    wanted = met.select("grp").union(inside.where("member <> grp").select("grp")).distinct()
-    wanted = inside.join(wanted, "grp", "left_semi").select(F.col("member").alias("doc_id"))
-    full = tables.keep(_sets(docs.join(wanted, "doc_id", "left_semi"), ranks, lambda v: (v.astype(np.int64),), "items array<long>"), "shingle-full")
-    links = tables.keep(_similar(first, full), "shingle-links")
+    links = _verified(first, docs, ranks)
     labels = connected_components(links)
 
     # what may still connect two components
@@ -179,8 +185,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         inside.join(labels, inside["member"] == labels["node"], "left").select("member", "grp", "n", F.coalesce("component", "member").alias("part")),
         "shingle-parts",
     )
-    parts = placed.select("grp", "part").distinct()
-    spots = met.select("shingle", "grp", "n").join(parts, "grp")
+    parts = placed.select("grp", "n", "part").distinct()
+    spots = met.select("shingle", "grp").join(parts, "grp")
     split = spots.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     spots = spots.join(split.select("shingle"), "shingle", "left_semi")
     x = spots.select("shingle", F.col("grp").alias("x"), F.col("n"), F.col("part").alias("p"))
@@ -190,12 +196,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy("x", "p", "n", "y", "q", "m").agg(F.count(F.lit(1)).alias("k"))
         .where(_enough("k", "n", "m")).select("x", "p", "y", "q")
     )
-    within = parts.alias("l").join(parts.alias("r"), "grp").where("l.part < r.part").select("grp", "l.part", "grp", "r.part").toDF("x", "p", "y", "q")
+    within = parts.drop("n").alias("l").join(parts.drop("n").alias("r"), "grp").where("l.part < r.part").select("grp", "l.part", "grp", "r.part").toDF("x", "p", "y", "q")
     one = placed.select(F.col("grp").alias("x"), F.col("part").alias("p"), F.col("member").alias("a"))
     two = placed.select(F.col("grp").alias("y"), F.col("part").alias("q"), F.col("member").alias("b"))
     rest = across.union(within).distinct().join(one, ["x", "p"]).join(two, ["y", "q"]).select("a", "b")
-    more = tables.keep(_similar(rest, full), "shingle-links")
-    labels = connected_components(links.union(more))
+    labels = connected_components(links.union(_verified(rest, docs, ranks)))
 
     found = members.join(labels, members["member"] == labels["node"], "left").select(
         "n", "hash_a", "hash_b", F.coalesce("component", "member").alias("component_id")
