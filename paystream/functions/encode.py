@@ -14,8 +14,23 @@ def event_json(columns=EVENT_COLUMNS) -> Column:
 
 
 def iso_utc(ts: Column) -> Column:
-    """A timestamp as ISO-8601 UTC text with microseconds, e.g. 2026-03-01T10:00:00.000000Z."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    """A timestamp as ISO-8601 UTC text with microseconds, e.g. 2026-03-01T10:00:00.000000Z.
+
+    Built from the epoch, so the session's time zone and its clock changes play no part.
+    """
+    micros = F.unix_micros(ts)
+    second = F.floor(micros / F.lit(1_000_000)).cast("long")
+    day = F.date_from_unix_date(F.floor(second / F.lit(86_400)).cast("int"))
+    of_day = F.pmod(second, F.lit(86_400))
+    text = F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ",
+        day.cast("string"),
+        F.floor(of_day / F.lit(3600)).cast("int"),
+        F.floor(of_day / F.lit(60)).cast("int") % F.lit(60),
+        of_day % F.lit(60),
+        F.pmod(micros, F.lit(1_000_000)),
+    )
+    return F.when(ts.isNotNull(), text)
 
 
 def dead_letter_json() -> Column:

@@ -35,22 +35,34 @@ def _typed_field(kind: Column, value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"unsupported event field type {data_type}")
 
 
+# Name of the field that marks the end of a payload while it is parsed.
+_END = "paystream:end"
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
 def raw_event(text: Column, strict: bool = True) -> Column:
-    """First step of parsing: the ten fields as JSON values (variants) in one struct.
+    """First step of parsing: the ten fields as JSON values (variants).
+
+    The parser stops after the first complete value and would accept any text
+    behind it. The payload is therefore read as the first of two array items;
+    only when nothing else stands between them does the second, an end mark,
+    follow directly.
 
     Keep this in its own projection and call ``typed_event`` on the result in
     the next one, so the text is parsed once however many fields are read.
     """
     if not strict:
-        return F.from_json(text, T.StructType([T.StructField(n, t, True) for n, t in EVENT_FIELDS]))
-    return F.from_json(text, T.StructType([T.StructField(n, T.VariantType(), True) for n, _ in EVENT_FIELDS]))
+        return F.from_json(text, T.StructType([T.StructField(n, t, True) for n, t in EVENT_FIELDS]), _JSON_OPTIONS)
+    fields = [T.StructField(n, T.VariantType(), True) for n in (*(n for n, _ in EVENT_FIELDS), _END)]
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    return F.from_json(marked, T.ArrayType(T.StructType(fields)), _JSON_OPTIONS)
 
 
 def typed_event(raw: Column, strict: bool = True) -> list[Column]:
     """Second step: the ten typed event columns from ``raw_event``.
 
     A field that is absent, JSON null or of another JSON type (a quoted amount,
-    a numeric card id) is NULL. Text that is not a JSON object gives NULLs.
+    a numeric card id) is NULL. Text that is not one JSON object gives NULLs.
     Extra fields are ignored and strings are kept exactly as sent.
 
     ``strict=False`` trusts the typed parser, which is faster but renders a
@@ -58,13 +70,15 @@ def typed_event(raw: Column, strict: bool = True) -> list[Column]:
     """
     if not strict:
         return [raw[n].alias(n) for n, _ in EVENT_FIELDS]
+    whole = (F.size(raw) == F.lit(2)) & F.get(raw, F.lit(1))[_END].isNotNull()
+    event = F.when(whole, F.get(raw, F.lit(0)))
     return [
-        _typed_field(F.schema_of_variant(raw[n]), raw[n], data_type).alias(n) for n, data_type in EVENT_FIELDS
+        _typed_field(F.schema_of_variant(event[n]), event[n], data_type).alias(n) for n, data_type in EVENT_FIELDS
     ]
 
 
 # A payload timestamp must be an ISO-8601 date-time with a zone: Z or +HH:MM / -HH:MM.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def iso_instant(text: Column) -> Column:

@@ -65,6 +65,7 @@ def test_unusable_payload_is_missing_card(spark, text):
         ("2026-03-01T00:00:00+0530", "2026-03-01 01:00:00", None),
         ("03/01/2026 00:00", "2026-03-01 01:00:00", None),
         ("junk", "2026-03-01 01:00:00", None),
+        ("2026-03-01T00:00:00Z\n", "2026-03-01 01:00:00", None),
         (MISSING, "2026-03-01 01:00:00", None),
     ],
 )
@@ -73,6 +74,39 @@ def test_lateness(spark, event_time, received, late):
     assert row["is_late"] is late
 
 
+WHOLE = '{"transaction_id": "t-1", "card_id": "c", "merchant_id": "m", "amount": 5.0, "currency": "INR"}'
+
+
+# deliberately corrupted payloads, made up for the test
+@pytest.mark.parametrize(
+    "text",
+    [WHOLE + " junk", WHOLE + WHOLE, WHOLE + "," + WHOLE, WHOLE + "]", WHOLE + "] []", "[" + WHOLE + "]", WHOLE.replace('"', "'")],
+)
+def test_only_one_json_object_is_a_payment(spark, text):
+    row = classify_one(spark, text)
+    assert row["transaction_id"] is None and row["rejection_reason"] == "missing_card_id"
+    assert row["raw_json"] == text
+
+
+def test_white_space_around_the_object_is_fine(spark):
+    assert classify_one(spark, f" \n{WHOLE}\r\n ")["rejection_reason"] is None
+
+
+def test_dead_letter_time_ignores_clock_changes(spark):
+    from pyspark.sql import functions as F
+
+    from paystream.functions.encode import iso_utc
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = 1_772_937_000_000_250  # 2026-03-08 02:30 UTC, a wall-clock time that New York skips
+        row = spark.range(1).select(iso_utc(F.timestamp_micros(F.lit(micros))).alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["t"] == "2026-03-08T02:30:00.000250Z"
+
+
 def test_fields_kept_exactly(spark):
     row = classify_one(spark, event(merchant_id=" M_000001 ", schema_version=2, status="PENDING"))
     assert row["merchant_id"] == " M_000001 "
