@@ -24,29 +24,29 @@ from paystream.functions.timebuckets import HOUR, day_start, hour_start, utc_hou
 HOLDOUT_BUCKETS = 5  # one in five
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(HOLDOUT_BUCKETS))
-    return df.filter(bucket != 0), df.filter(bucket == 0)
-
-
 def decline_features(silver: DataFrame) -> DataFrame:
-    """One row per payment: label, channel, country, log amount, card history before the day."""
-    rows = silver.filter(F.col("status").isin("APPROVED", "DECLINED")).select(
+    """One row per payment: label, channel, country, log amount, card history before the day.
+
+    The label is NULL for a payment that is neither approved nor declined.
+    """
+    amount = F.when(F.isnan("amount"), F.lit(0.0)).otherwise(F.coalesce("amount", F.lit(0.0)))
+    rows = silver.select(
         "transaction_id",
         "card_id",
         "merchant_id",
         F.coalesce("channel", F.lit("?")).alias("channel"),
         F.coalesce("country", F.lit("?")).alias("country"),
-        F.log1p(F.greatest(F.col("amount"), F.lit(0.0))).alias("log_amount"),
+        F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
         day_start(F.col("kafka_timestamp")).alias("day"),
         hour_start(F.col("kafka_timestamp")).alias("hour"),
         "kafka_timestamp",
-        (F.col("status") == F.lit("DECLINED")).cast("double").alias("label"),
-    ).filter(~F.isnan("log_amount"))
+        F.when(F.col("status").isin("APPROVED", "DECLINED"), (F.col("status") == F.lit("DECLINED")).cast("double")).alias("label"),
+        (F.pmod(F.xxhash64("transaction_id"), F.lit(HOLDOUT_BUCKETS)) == F.lit(0)).alias("held_out"),
+    )
     # short-term history: the card's earlier payments in the same UTC hour (bursts of attempts)
     in_hour = Window.partitionBy("card_id", "hour").orderBy("kafka_timestamp", "transaction_id")
     rows = rows.withColumn("recent", F.row_number().over(in_hour) - F.lit(1))
-    daily = rows.groupBy("card_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("declines"))
+    daily = rows.groupBy("card_id", "day").agg(F.count("label").alias("n"), F.sum("label").alias("declines"))
     # totals of the card's earlier active days; a card's group holds one row per day
     earlier = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     prior = daily.select(
@@ -55,7 +55,8 @@ def decline_features(silver: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("prior_n"),
         F.coalesce(F.sum("declines").over(earlier), F.lit(0.0)).alias("prior_declines"),
     )
-    joined = rows.join(prior, on=["card_id", "day"], how="inner")
+    # a payment without a card or time matches no history and counts as a new card's
+    joined = rows.join(prior, on=["card_id", "day"], how="left").fillna(0, ["prior_n", "prior_declines"])
     return joined.select(
         "transaction_id",
         "merchant_id",
@@ -63,6 +64,7 @@ def decline_features(silver: DataFrame) -> DataFrame:
         "country",
         "log_amount",
         "label",
+        "held_out",
         F.log1p(F.col("prior_n").cast("double")).alias("log_prior_payments"),
         F.log1p(F.col("recent").cast("double")).alias("log_recent_payments"),
         ((F.col("prior_declines") + F.lit(1.0)) / (F.col("prior_n") + F.lit(2.0))).alias("prior_decline_rate"),
@@ -95,38 +97,37 @@ def _with_merchant_rate(df: DataFrame, rates: DataFrame, fallback) -> DataFrame:
     )
 
 
-def fit_decline_model(silver: DataFrame):
-    """Train a logistic model on four of five transactions (by id hash); returns (model, rates, holdout)."""
-    feats = decline_features(silver)
-    train, holdout = _split(feats)
-    train = train.checkpoint()
+def decline_propensity(silver: DataFrame) -> DataFrame:
+    """Every payment with its decline label and the model's decline probability.
+
+    A logistic model is trained on four of five approved or declined payments
+    (by id hash); ``held_out`` marks the others, on which it can be judged.
+    Without both outcomes to learn from, the probability is the observed
+    decline rate.
+    """
+    rows = decline_features(silver).checkpoint()
+    train = rows.filter(~F.col("held_out") & F.col("label").isNotNull())
+    overall = train.select(F.avg("label")).first()[0] or 0.0
+    outcome = [F.col("transaction_id"), F.col("label").cast("int").alias("declined"), F.col("held_out")]
+    if overall in (0.0, 1.0):
+        return rows.select(*outcome, F.lit(overall).alias("decline_probability"))
     rates = _merchant_rates(train).checkpoint()
-    overall = F.lit(train.select(F.avg("label")).first()[0] or 0.0)
     stages = [
         StringIndexer(inputCols=["channel", "country"], outputCols=["channel_ix", "country_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_ix", "country_ix"], outputCols=["channel_vec", "country_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]
-    model = Pipeline(stages=stages).fit(_with_merchant_rate(train, rates, overall))
-    return model, rates, _with_merchant_rate(holdout, rates, overall)
-
-
-def decline_propensity(silver: DataFrame) -> DataFrame:
-    """Held-out transactions with their decline label and the model's decline probability."""
-    model, _, holdout = fit_decline_model(silver)
-    scored = model.transform(holdout)
-    return scored.select(
-        "transaction_id",
-        F.col("label").cast("int").alias("declined"),
-        vector_to_array(F.col("probability"))[1].alias("decline_probability"),
-    )
+    model = Pipeline(stages=stages).fit(_with_merchant_rate(train, rates, F.lit(overall)))
+    scored = model.transform(_with_merchant_rate(rows, rates, F.lit(overall)))
+    return scored.select(*outcome, vector_to_array(F.col("probability"))[1].alias("decline_probability"))
 
 
 def holdout_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``decline_propensity`` output."""
+    """Area under the ROC curve over the held-out rows of ``decline_propensity`` output."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="decline_probability", labelCol="declined")
-    return evaluator.evaluate(scored.withColumn("declined", F.col("declined").cast("double")))
+    known = scored.filter(F.col("held_out") & F.col("declined").isNotNull())
+    return evaluator.evaluate(known.withColumn("declined", F.col("declined").cast("double")))
 
 
 def merchant_volume_anomaly(
@@ -135,8 +136,11 @@ def merchant_volume_anomaly(
     """Merchant hours whose payment count departs from that merchant's baseline for the hour of day.
 
     Hourly counts are zero-filled between a merchant's first and last active
-    hour, so outages show as drops. The baseline per (merchant, hour of day)
-    is the mean and standard deviation over the days observed; an hour is
+    hour, so outages show as drops. The baseline of an hour is the mean and
+    standard deviation of the same merchant and hour of day over all other
+    days, of which there must be ``min_days``: the tested hour is left out, as
+    it would hide itself. Counts vary at least as much as random arrivals do,
+    so the deviation is never taken below the root of the mean, or 1. An hour is
     flagged when its z-score reaches ``threshold`` in either direction and it
     is at least ``min_delta`` payments away from the mean (so a quiet
     merchant's single payment is not an anomaly).
@@ -152,14 +156,23 @@ def merchant_volume_anomaly(
         "payments", F.coalesce(F.col("payments"), F.lit(0)).cast("long")
     )
     filled = filled.withColumn("hour_of_day", utc_hour_of_day(F.col("hour_start")))
-    baseline = filled.groupBy("merchant_id", "hour_of_day").agg(
-        F.avg("payments").alias("expected"), F.stddev_samp("payments").alias("stddev"), F.count(F.lit(1)).alias("days")
+    totals = filled.groupBy("merchant_id", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("payments").alias("total"),
+        F.sum(F.col("payments").cast("double") * F.col("payments")).alias("squares"),
     )
-    scored = filled.join(baseline, on=["merchant_id", "hour_of_day"]).withColumn(
-        "z_score", (F.col("payments") - F.col("expected")) / F.col("stddev")
+    others = F.col("days") - F.lit(1)
+    scored = (
+        filled.join(totals, on=["merchant_id", "hour_of_day"])
+        .filter(others >= F.lit(max(min_days, 2)))
+        .withColumn("expected", (F.col("total") - F.col("payments")) / others)
+        .withColumn("squares", F.col("squares") - F.col("payments").cast("double") * F.col("payments"))
+        .withColumn("variance", (F.col("squares") - others * F.col("expected") * F.col("expected")) / (others - F.lit(1)))
+        .withColumn("stddev", F.sqrt(F.greatest(F.col("variance"), F.col("expected"), F.lit(1.0))))
+        .withColumn("z_score", (F.col("payments") - F.col("expected")) / F.col("stddev"))
     )
     flagged = scored.filter(
-        (F.col("days") >= F.lit(min_days)) & (F.col("stddev") > F.lit(0.0)) & (F.abs(F.col("z_score")) >= F.lit(threshold))
+        (F.abs(F.col("z_score")) >= F.lit(threshold))
         & (F.abs(F.col("payments") - F.col("expected")) >= F.lit(min_delta))
     )
     return flagged.select(

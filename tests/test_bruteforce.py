@@ -202,7 +202,8 @@ def test_decline_model_beats_chance_on_held_out_rows(spark):
 
     scored = jobs.decline_propensity_model(spark, support.tables_dir("sf0.1")).cache()
     try:
-        assert scored.count() > 10_000
+        assert scored.count() == jobs.refine_silver(spark, support.tables_dir("sf0.1")).count()
+        assert scored.filter("held_out").count() > 10_000
         assert models.holdout_auc(scored) > 0.52
         stats = scored.agg(F.avg("declined").alias("rate"), F.avg("decline_probability").alias("predicted")).first()
         assert abs(stats["rate"] - stats["predicted"]) < 0.01
@@ -222,6 +223,18 @@ def test_volume_anomaly_finds_an_injected_spike(spark):
     assert [(r["hour_start"].strftime("%d %H"), r["direction"]) for r in rows] == [("10 12", "spike")]
 
 
+def test_volume_anomaly_needs_only_a_week_of_other_days(spark):
+    # made-up history: three payments every hour for eight days, one hour with a burst
+    from test_windows import silver_rows as build
+
+    from paystream.operators import models
+
+    times = [f"2026-03-{d:02d} {h:02d}:{m:02d}:00" for d in range(1, 9) for h in range(24) for m in (5, 25, 45)]
+    assert models.merchant_volume_anomaly(build(spark, times)).count() == 0
+    times += [f"2026-03-04 12:{m:02d}:30" for m in range(60)]
+    assert [r["payments"] for r in models.merchant_volume_anomaly(build(spark, times)).collect()] == [63]
+
+
 def test_repeat_charge_bursts_on_random_made_up_rows(spark):
     # made-up payments: a few cards charging a few amounts at random minutes, dense enough for bursts
     import random
