@@ -301,12 +301,13 @@ def duplicate_arrival_gaps(classified_all: DataFrame, horizon_seconds: int = 600
     later = valid.join(first, on="transaction_id").filter(
         F.struct("kafka_timestamp", *POSITION_COLUMNS) != F.col("first")
     )
-    gap = F.floor((F.unix_micros("kafka_timestamp") - F.unix_micros(F.col("first.kafka_timestamp"))) / F.lit(1_000_000))
+    # compared in microseconds: a copy half a second past a bound is past it
+    gap = F.unix_micros("kafka_timestamp") - F.unix_micros(F.col("first.kafka_timestamp"))
     bucket = None
-    for label, low, high in ARRIVAL_GAP_BUCKETS:
-        cond = gap >= F.lit(low) if high is None else gap.between(low, high)
+    for label, _, high in ARRIVAL_GAP_BUCKETS:
+        cond = F.lit(True) if high is None else gap <= F.lit(high * 1_000_000)
         bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
-    gaps = later.select("transaction_id", bucket.alias("bucket"), (gap > F.lit(horizon_seconds)).alias("beyond"))
+    gaps = later.select("transaction_id", bucket.alias("bucket"), (gap > F.lit(horizon_seconds * 1_000_000)).alias("beyond"))
     return gaps.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("transaction_id").alias("ids"),
