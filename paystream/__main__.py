@@ -2,11 +2,13 @@
 
     python -m paystream list
     python -m paystream run <job> <tables_dir> <output_dir> [--format parquet]
-    python -m paystream daily-close <tables_dir>
+    python -m paystream daily-close <tables_dir> <deployment_dir>
 
-``run`` writes the job's DataFrame to ``output_dir``. ``daily-close`` brings
-the daily summary up to date through the streaming pipeline, then reconciles
-the layers and exits with status 1 when the reconciliation fails.
+``run`` writes the job's DataFrame to ``output_dir``. ``daily-close`` takes in
+new messages and brings the daily summary up to date through the streaming
+pipeline, whose tables and checkpoints stay in ``deployment_dir`` for the next
+night. It then reconciles the layers. Both ``daily-close`` and
+``run reconcile_layers`` exit with status 1 when the reconciliation fails.
 On a cluster, launch it with spark-submit so the cluster's settings
 (master, ``spark.checkpoint.dir``, shuffle partitions) apply.
 """
@@ -16,10 +18,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from paystream.operators.quality import ReconciliationFailed
+from pyspark.sql import Row
+
+from paystream.operators.quality import ReconciliationFailed, require_passed
 from paystream.plans import jobs as batch_jobs
 from paystream.session import build_session
 from paystream.streaming import jobs as stream_jobs
+from paystream.streaming.pipeline import LayerPaths
 
 STREAMING = {
     "land_bronze": stream_jobs.land_bronze,
@@ -42,6 +47,17 @@ def _batch_names() -> list[str]:
     )
 
 
+def _gate(check: Row) -> int:
+    """Report a reconciliation row; the exit status is 1 when it does not pass."""
+    print(check.asDict())
+    try:
+        require_passed(check)
+    except ReconciliationFailed as err:
+        print(err, file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paystream")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--streaming", action="store_true", help="use the streaming variant where one exists")
     close = sub.add_parser("daily-close")
     close.add_argument("tables_dir")
+    close.add_argument("deployment_dir")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -63,19 +80,16 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"paystream-{args.command}")
     if args.command == "daily-close":
-        try:
-            row = stream_jobs.daily_close(spark, args.tables_dir, gate=True).first()
-        except ReconciliationFailed as err:
-            print(err, file=sys.stderr)
-            return 1
-        print(row.asDict())
-        return 0
+        row = stream_jobs.daily_close(spark, args.tables_dir, paths=LayerPaths(args.deployment_dir)).first()
+        return _gate(row)
 
     fn = STREAMING.get(args.job) if args.streaming else None
     fn = fn or getattr(batch_jobs, args.job, None) or STREAMING.get(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job}")
     fn(spark, args.tables_dir).write.format(args.format).save(args.output_dir)
+    if args.job == "reconcile_layers":
+        return _gate(spark.read.format(args.format).load(args.output_dir).first())
     return 0
 
 

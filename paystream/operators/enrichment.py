@@ -1,9 +1,8 @@
 """Joins of cleaned payments with the merchant directory.
 
 The directory grows with the number of merchants, not with payment volume.
-It is broadcast only after a bounded check proves it small (reading at most
-``max_rows + 1`` rows); otherwise the join is left to the planner, which
-shuffles both sides (and AQE splits a skewed merchant). Aggregating reports
+Adaptive execution broadcasts it when its measured bytes are small; otherwise
+both sides are shuffled and a skewed merchant is split. Aggregating reports
 reduce payments per merchant before they join, so the join sees one row per
 merchant and day rather than one per payment.
 """
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 
 from paystream.functions.timebuckets import day_start
 
-# Largest directory (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 DIRECTORY_ATTRIBUTES = {
     "merchant_name": "merchant_name",
     "category_code": "category_code",
@@ -27,32 +23,22 @@ DIRECTORY_ATTRIBUTES = {
 }
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def directory(merchants: DataFrame) -> DataFrame:
     """One row per merchant id with the attributes under their enriched names."""
     unique = merchants.dropDuplicates(["merchant_id"])
     return unique.select("merchant_id", *[F.col(src).alias(dst) for src, dst in DIRECTORY_ATTRIBUTES.items()])
 
 
-def enrich_merchants(silver: DataFrame, merchants: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_merchants(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every cleaned row with its merchant's attributes; exact id match, unmatched rows keep NULLs."""
-    attrs = small_side(directory(merchants), broadcast_max_rows)
+    attrs = directory(merchants)
     return silver.join(attrs, on="merchant_id", how="left").select(
         *silver.columns, *DIRECTORY_ATTRIBUTES.values()
     )
 
 
-def enriched_merchant_metrics(metrics: DataFrame, merchants: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    attrs = small_side(directory(merchants).select("merchant_id", "merchant_name", "category_code"), broadcast_max_rows)
+def enriched_merchant_metrics(metrics: DataFrame, merchants: DataFrame) -> DataFrame:
+    attrs = directory(merchants).select("merchant_id", "merchant_name", "category_code")
     return metrics.join(attrs, on="merchant_id", how="left").select(*metrics.columns, "merchant_name", "category_code")
 
 
@@ -66,14 +52,14 @@ def unmatched_merchants(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     return per_merchant.join(merchants.select("merchant_id"), on="merchant_id", how="left_anti")
 
 
-def category_daily_volume(silver: DataFrame, merchants: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def category_daily_volume(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per UTC day and merchant category (NULL, including unknown merchants, is one group)."""
     per_merchant_day = silver.groupBy(day_start(F.col("kafka_timestamp")).alias("day_start"), "merchant_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("amount"),
         F.count_if(F.col("status") == F.lit("APPROVED")).alias("approved"),
     )
-    categories = small_side(directory(merchants).select("merchant_id", "category_code"), broadcast_max_rows)
+    categories = directory(merchants).select("merchant_id", "category_code")
     joined = per_merchant_day.join(categories, on="merchant_id", how="left")
     return joined.groupBy("day_start", "category_code").agg(
         F.sum("n").cast("long").alias("transaction_count"),
@@ -86,7 +72,7 @@ def category_daily_volume(silver: DataFrame, merchants: DataFrame, broadcast_max
 INACTIVE_STATUSES = ("suspended", "closed")
 
 
-def inactive_merchant_payments(silver: DataFrame, merchants: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def inactive_merchant_payments(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Cleaned payments at merchants the directory lists as suspended or closed, per merchant.
 
     Payments are reduced per merchant first (one row per merchant crosses the
@@ -100,7 +86,7 @@ def inactive_merchant_payments(silver: DataFrame, merchants: DataFrame, broadcas
         F.max("kafka_timestamp").alias("last_seen"),
     )
     inactive = directory(merchants).filter(F.col("merchant_status").isin(*INACTIVE_STATUSES))
-    attrs = small_side(inactive.select("merchant_id", "merchant_name", "merchant_status"), broadcast_max_rows)
+    attrs = inactive.select("merchant_id", "merchant_name", "merchant_status")
     return per_merchant.join(attrs, on="merchant_id", how="inner").select(
         "merchant_id", "merchant_name", "merchant_status", "payments", "approved", "total_amount", "first_seen", "last_seen"
     )

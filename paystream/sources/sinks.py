@@ -12,8 +12,8 @@ them to the keys of the batch, so history is not shuffled:
 * position keys (partition, offset) grow with time, so the table scan is
   filtered to the batch's offset range in each topic partition and Parquet
   statistics skip old files;
-* transaction ids are random, so the batch's ids (bounded by the trigger
-  size) are broadcast and semi-joined against the table's id column.
+* transaction ids are random, so the table's id column is semi-joined with the
+  batch's ids.
 
 Each table has one kind of writer (these batch appends), so batch readers
 and file-stream readers see the same files. The design assumes one writer
@@ -22,18 +22,14 @@ per table; use a transactional table format where several writers share one.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paystream.operators.enrichment import has_at_most
 from paystream.sources.tables import scan_or_empty
 
-# Largest number of batch keys broadcast to filter a table's key column.
-BATCH_KEYS_BROADCAST_MAX = 5_000_000
 # Most topic partitions whose offset ranges are pushed to the scan one by one.
 MAX_RANGE_TERMS = 1024
 
@@ -84,31 +80,17 @@ def insert_new_positions(batch: DataFrame, path: str, schema: T.StructType,
         rows.unpersist()
 
 
-def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",),
-                    lookback: dt.timedelta | None = None, time_column: str = "kafka_timestamp") -> None:
+def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",)) -> None:
     """Append rows whose key the table lacks (insert-only; existing rows are never updated).
 
-    By default every key ever written is checked. ``lookback`` limits the
-    check to table rows received at most that long before the batch's
-    earliest row: the table is appended in receipt order, so Parquet
-    statistics then skip old files and the check stops growing with history.
-    It is opt-in because a copy arriving after the look-back would be
-    inserted again.
+    Every key ever written is checked. Only the batch's keys are kept between
+    the two reads of the batch, not its rows.
     """
     spark = batch.sparkSession
     keys = list(keys)
-    rows = batch.persist()
+    batch_keys = batch.select(*keys).distinct().persist()
     try:
-        batch_keys = rows.select(*keys).distinct()
-        if has_at_most(batch_keys, BATCH_KEYS_BROADCAST_MAX):
-            batch_keys = F.broadcast(batch_keys)
-        table = scan_or_empty(spark, path, schema)
-        if lookback is not None:
-            earliest = rows.agg(F.min(time_column)).first()[0]
-            if earliest is None:
-                return
-            table = table.filter(F.col(time_column) >= F.lit(earliest - lookback))
-        existing = table.select(*keys).join(batch_keys, on=keys, how="left_semi")
-        append(rows.join(existing, on=keys, how="left_anti"), path)
+        existing = scan_or_empty(spark, path, schema).select(*keys).join(batch_keys, on=keys, how="left_semi")
+        append(batch.join(existing, on=keys, how="left_anti"), path)
     finally:
-        rows.unpersist()
+        batch_keys.unpersist()

@@ -28,14 +28,15 @@ def new_run(spark: SparkSession) -> LayerPaths:
 
 
 def topic(spark: SparkSession, tables: TableSet) -> DataFrame:
-    """The topic export as a stream, spread over the cluster's cores for parsing.
+    """The topic export as a stream, spread by topic position for parsing.
 
-    An export is a handful of large files; hash-partitioning each micro-batch
-    on the topic position spreads the JSON parse and lets the bronze sink's
-    position de-duplication reuse the partitioning.
+    An export may be a handful of large files; hash-partitioning each
+    micro-batch on the topic position spreads the JSON parse and lets the
+    bronze sink's position de-duplication reuse the partitioning. The number
+    of partitions is the session's ``spark.sql.shuffle.partitions``.
     """
-    stream = topic_stream(spark, tables.path(PAYMENT_MESSAGES))
-    return stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
+    stream = topic_stream(spark, tables.path(PAYMENT_MESSAGES), options={"maxBytesPerTrigger": pipeline.BATCH_BYTES})
+    return stream.repartition("partition", "offset")
 
 
 def ingest(spark: SparkSession, tables_dir: str, paths: LayerPaths | None = None) -> LayerPaths:
@@ -83,13 +84,17 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_close(spark: SparkSession, tables_dir: str, gate: bool = False, paths: LayerPaths | None = None) -> DataFrame:
-    """Bring the daily summary up to date, then reconcile the layers.
+    """Take in new messages, bring the daily summary up to date, then reconcile the layers.
+
+    ``paths`` names the deployment folder that nightly runs share: each run
+    continues from the tables and checkpoints of the one before. Without it
+    the run starts from nothing in a new folder.
 
     Returns the one-row reconciliation. With ``gate=True`` (the nightly
     command) a failed reconciliation raises ``ReconciliationFailed`` after
     the summary has been written, so the scheduler marks the run failed.
     """
-    paths = paths or ingest(spark, tables_dir)
+    paths = ingest(spark, tables_dir, paths)
     pipeline.run(pipeline.stream_gold(spark, paths, "daily_summary"))
     bronze = spark.read.parquet(paths.table("bronze"))
     silver = spark.read.parquet(paths.table("silver"))

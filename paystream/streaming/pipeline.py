@@ -17,7 +17,6 @@ Sinks:
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +31,9 @@ from paystream.sources.tables import scan_or_empty
 
 WATERMARK_DELAY = "10 minutes"
 
+# Input of one micro-batch where the order of messages does not matter; a backlog is drained in several.
+BATCH_BYTES = str(100 << 30)
+
 DEAD_LETTER_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType(), True),
@@ -95,15 +97,12 @@ def stream_bronze(topic: DataFrame, paths: LayerPaths, available_now: bool = Tru
 
 
 # silver and quarantine
-def silver_writer(path: str, lookback: dt.timedelta | None = None) -> Callable[[DataFrame, int], None]:
-    """Valid rows, one survivor per id within the batch, inserted only for unseen ids.
-
-    ``lookback`` (opt-in) bounds how far back the cleaned table is checked for an id.
-    """
+def silver_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Valid rows, one survivor per id within the batch, inserted only for unseen ids."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         survivors = cleansing.dedup_transactions(landing.valid_rows(batch))
-        sinks.insert_new_keys(survivors.select(*SILVER_COLUMNS), path, SILVER_SCHEMA, lookback=lookback)
+        sinks.insert_new_keys(survivors.select(*SILVER_COLUMNS), path, SILVER_SCHEMA)
 
     return write
 
@@ -120,27 +119,26 @@ def quarantine_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def classified_bronze_stream(spark: SparkSession, paths: LayerPaths, max_files: int | None = None) -> DataFrame:
-    options = {"maxFilesPerTrigger": str(max_files)} if max_files else None
+def classified_bronze_stream(spark: SparkSession, paths: LayerPaths, max_bytes: str | None = None) -> DataFrame:
+    options = {"maxBytesPerTrigger": max_bytes} if max_bytes else None
     return landing.classify(table_stream(spark, paths.table("bronze"), BRONZE_SCHEMA, options=options))
 
 
 def stream_silver(spark: SparkSession, paths: LayerPaths, settled: DataFrame | None = None,
                   available_now: bool = True, every: str = "30 seconds",
-                  writer: Callable[[DataFrame, int], None] | None = None,
-                  lookback: dt.timedelta | None = None) -> StreamingQuery:
+                  writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Insert new valid transactions into the cleaned table; creates it (from ``settled``) on first use."""
     sinks.ensure_table(spark, paths.table("silver"), settled.select(*SILVER_COLUMNS) if settled is not None else None,
                        SILVER_SCHEMA)
     stream = classified_bronze_stream(spark, paths)
-    w = stream.writeStream.foreachBatch(writer or silver_writer(paths.table("silver"), lookback))
+    w = stream.writeStream.foreachBatch(writer or silver_writer(paths.table("silver")))
     w = w.option("checkpointLocation", paths.checkpoint("silver")).queryName("silver")
     return _trigger(w, available_now, every).start()
 
 
 def stream_quarantine(spark: SparkSession, paths: LayerPaths, available_now: bool = True, every: str = "30 seconds",
                       writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    stream = classified_bronze_stream(spark, paths)
+    stream = classified_bronze_stream(spark, paths, max_bytes=BATCH_BYTES)
     w = stream.writeStream.foreachBatch(writer or quarantine_writer(paths.table("quarantine")))
     w = w.option("checkpointLocation", paths.checkpoint("quarantine")).queryName("quarantine")
     return _trigger(w, available_now, every).start()

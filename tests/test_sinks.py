@@ -76,24 +76,3 @@ def test_dedup_within_watermark_keeps_state_only_past_the_watermark(spark, workd
     out = sorted((r["transaction_id"], r["kafka_offset"]) for r in spark.read.parquet(paths.table("dedup_within_watermark")).collect())
     assert [i for i, _ in out] == ["a", "a", "b"]
     assert out[0][1] in (1, 2) and out[1] == ("a", 4)
-
-
-def test_lookback_limits_the_key_check_to_recent_rows(spark, workdir):
-    import datetime as dt
-
-    target = f"{workdir}/silver"
-    sinks.ensure_table(spark, target, None, SILVER_SCHEMA)
-    old = [message(event(transaction_id="x"), 1, "2026-03-01 00:00:00")]
-    new = [message(event(transaction_id="x"), 2, "2026-03-05 00:00:00"), message(event(transaction_id="y"), 3, "2026-03-05 00:00:01")]
-
-    def survivors(rows):
-        from paystream.operators import cleansing
-
-        return cleansing.dedup_transactions(landing.valid_rows(landing.classify(landing.land(topic(spark, rows))))).select(*SILVER_COLUMNS)
-
-    sinks.insert_new_keys(survivors(old), target, SILVER_SCHEMA)
-    sinks.insert_new_keys(survivors(new), target, SILVER_SCHEMA, lookback=dt.timedelta(days=7))
-    assert sorted(r["transaction_id"] for r in spark.read.parquet(target).collect()) == ["x", "y"]
-    sinks.insert_new_keys(survivors(new), target, SILVER_SCHEMA, lookback=dt.timedelta(hours=1))
-    # beyond the look-back the old copy of x is not seen, so x is inserted again: the documented trade-off
-    assert sorted(r["transaction_id"] for r in spark.read.parquet(target).collect()) == ["x", "x", "y"]
