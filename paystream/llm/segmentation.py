@@ -6,8 +6,10 @@ exact heuristic for an A* search that runs backward from the end and therefore
 finds complete segmentations best first.
 
 No piece spans from a letter into the white space behind it, so the lattice
-falls apart into one small lattice per word. Words are searched once per worker
-process and their N best lists merged into those of the text.
+falls apart into one small lattice per word. The Viterbi pass runs over many
+words at once and also tells how little each word's second best segmentation
+loses. Only the few words of a text that lose least can shape its N best list;
+those are searched, and their lists merged.
 
 Models built by merging pairs carry the order of merges instead of
 probabilities. Pieces are scored by Zipf's law on that order; characters outside
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import math
 import os
 import re
@@ -37,12 +40,16 @@ from paystream.llm import tables
 
 BEST = 4
 CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 10_000
 SPACE = "▁"
 _WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 #: A segmentation: its score and its piece ids.
 Path = tuple[float, tuple[int, ...]]
 
+_CODE_BITS = 21
+_NO_CHAR = (1 << _CODE_BITS) - 1
+
 
 class PieceModel:
     """The pieces of a SentencePiece model file and the search over them."""
@@ -52,93 +59,189 @@ class PieceModel:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.best = best
-        self.pieces = [model.id_to_piece(i) for i in range(len(model))]
-        self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
-        self._byte_of = {i: b for b, i in self.bytes.items()}
+        pieces = [model.id_to_piece(i) for i in range(len(model))]
+        self.bytes = {int(pieces[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
+        self._spelled = [p.replace(SPACE, " ").encode() for p in pieces]
+        for byte, i in self.bytes.items():
+            self._spelled[i] = bytes([byte])
         normal = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         scale = math.log(sum(1 / rank for rank in range(1, len(normal) + 1)))
-        self.scores = {self.pieces[i].replace(SPACE, " "): (-math.log(rank) - scale, (i,)) for rank, i in enumerate(normal, 1)}
+        self.scores = {pieces[i].replace(SPACE, " "): (-math.log(rank) - scale, (i,)) for rank, i in enumerate(normal, 1)}
         self._byte_score = -math.log(len(normal) + 256) - scale
         self._longest = max(map(len, self.scores))
-        self._known: dict[str, list[Path]] = {}
-        self._older: dict[str, list[Path]] = {}
+        self._known: dict[str, tuple[bytes, float, float]] = {}
+        self._older: dict[str, tuple[bytes, float, float]] = {}
+        self._others = functools.lru_cache(CACHED_WORDS)(self._search_others)
+        self._build_tree()
+
+    def _build_tree(self) -> None:
+        """The pieces as a prefix tree in arrays: a node and a character give the next node."""
+        children: dict[int, int] = {}
+        ends = {}
+        for piece, (score, (i,)) in self.scores.items():
+            node = 0
+            for char in piece:
+                node = children.setdefault(node << _CODE_BITS | ord(char), len(children) + 1)
+            ends[node] = i, score
+        self._branches = np.array(sorted(children), np.int64)
+        self._next = np.array([children[k] for k in self._branches.tolist()], np.int64)
+        self._piece = np.full(len(children) + 1, -1, np.int64)
+        self._piece[list(ends)] = [i for i, _ in ends.values()]
+        self._score = np.zeros(len(self._spelled))
+        for i, score in ends.values():
+            self._score[i] = score
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score of every prefix, and for every end position the pieces that end there: start, score, ids."""
         ends: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
         ahead = [0.0] + [-math.inf] * len(word)
-        get, longest, size = self.scores.get, self._longest, len(word)
         for start, char in enumerate(word):
-            before = ahead[start]
+            found = [(end, self.scores.get(word[start:end])) for end in range(start + 1, min(len(word), start + self._longest) + 1)]
             if char not in self.scores:
                 data = char.encode()
-                score = self._byte_score * len(data)
-                ends[start + 1].append((start, score, tuple([self.bytes[b] for b in data])))
-                ahead[start + 1] = max(ahead[start + 1], before + score)
-            for end in range(start + 1, min(size, start + longest) + 1):
-                piece = get(word[start:end])
+                found.append((start + 1, (self._byte_score * len(data), tuple([self.bytes[b] for b in data]))))
+            for end, piece in found:
                 if piece is not None:
-                    score, ids = piece
-                    ends[end].append((start, score, ids))
-                    if before + score > ahead[end]:
-                        ahead[end] = before + score
+                    ends[end].append((start, *piece))
+                    ahead[end] = max(ahead[end], ahead[start] + piece[0])
         return ahead, ends
 
-    def search(self, word: str) -> list[Path]:
-        """The best segmentations of one word, best first."""
+    def search(self, word: str, count: int) -> list[Path]:
+        """The ``count`` best segmentations of one word, best first."""
         ahead, edges = self.lattice(word)
-        # entries: minus the best total that can still be reached, position, score behind it, ids behind it
-        queue, found = [(-ahead[-1], len(word), 0.0, ())], []
-        while queue and len(found) < self.best:
-            total, at, behind, ids = heapq.heappop(queue)
+        # entries: minus the best total that can still be reached, a serial number, position, score and pieces behind it
+        queue, found, serial = [(-ahead[-1], 0, len(word), 0.0, None)], [], 0
+        while queue and len(found) < count:
+            total, _, at, behind, chain = heapq.heappop(queue)
             if at == 0:
-                found.append((-total, ids))
+                ids: list[int] = []
+                while chain is not None:
+                    piece, chain = chain
+                    ids += piece
+                found.append((-total, tuple(ids)))
                 continue
             for start, score, piece in edges[at]:
-                heapq.heappush(queue, (-(ahead[start] + score + behind), start, score + behind, piece + ids))
+                serial += 1
+                heapq.heappush(queue, (-(ahead[start] + score + behind), serial, start, score + behind, (piece, chain)))
         return found
 
-    def word(self, word: str) -> list[Path]:
-        found = self._known.get(word)
-        if found is None:
-            found = self._older.get(word) or self.search(word)
-            if len(word) <= 64:
-                if len(self._known) >= CACHED_WORDS:
-                    self._older, self._known = self._known, {}
-                self._known[word] = found
-        return found
+    def _edges(self, flat: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece that matches in ``flat``: start, end, piece and score; a character without a piece is ``-1 - code``."""
+        start, at, node, found, alone = slots, slots, np.zeros(len(slots), np.int64), [], None
+        while len(start):
+            key = node << _CODE_BITS | flat[at]
+            place = np.minimum(np.searchsorted(self._branches, key), len(self._branches) - 1)
+            hit = self._branches[place] == key
+            start, at, node = start[hit], at[hit] + 1, self._next[place[hit]]
+            piece = self._piece[node]
+            whole = piece >= 0
+            found.append((start[whole], at[whole], piece[whole], self._score[piece[whole]]))
+            if alone is None:
+                covered = np.zeros(len(flat), bool)
+                covered[start[whole]] = True
+                alone = slots[~covered[slots]]
+                code = flat[alone]
+                size = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+                found.append((alone, alone + 1, -1 - code, self._byte_score * size))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def best_of_each(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """For every word the best segmentation's ids (little-endian, 32 bits), its score, and what the second best loses.
+
+        All words are solved at once, position by position. The second best
+        path is the best one through any piece outside the best path, which
+        the scores from both ends give.
+        """
+        lengths = np.array([len(w) for w in words])
+        first = np.cumsum(lengths + 1) - lengths - 1
+        owner = np.repeat(np.arange(len(words)), lengths + 1)
+        flat = np.full(len(owner), _NO_CHAR, np.int64)
+        slots = np.delete(np.arange(len(owner)), first + lengths)
+        flat[slots] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        start, end, piece, score = self._edges(flat, slots)
+
+        def swept(source: np.ndarray, target: np.ndarray, step: np.ndarray, origin: np.ndarray) -> np.ndarray:
+            """The best score from ``origin`` to every position; ``step`` orders the pieces by their distance from it."""
+            best = np.full(len(owner), -np.inf)
+            best[origin] = 0.0
+            order = np.lexsort((target, step))
+            source, target, gain, step = source[order], target[order], score[order], step[order]
+            heads = np.flatnonzero(np.diff(target, prepend=-1))
+            levels = np.flatnonzero(np.diff(step[heads], prepend=-1)).tolist() + [len(heads)]
+            bounds = heads.tolist() + [len(target)]
+            for low, high in zip(levels, levels[1:]):
+                a, b = bounds[low], bounds[high]
+                best[target[heads[low:high]]] = np.maximum.reduceat(best[source[a:b]] + gain[a:b], heads[low:high] - a)
+            return best
 
-    def n_best(self, text: str) -> list[Path]:
-        """The best segmentations of a whole text, best first."""
-        words = [self.word(w) for w in _WORD.findall(text)]
+        last = first + lengths
+        ahead = swept(start, end, end - first[owner[end]], first)
+        behind = swept(end, start, last[owner[start]] - start, last)
+
+        reached = np.flatnonzero(ahead[start] + score == ahead[end])[::-1]
+        back = np.zeros(len(owner), np.int64)
+        back[end[reached]] = reached
+        taken, at = [], last
+        while len(at):
+            edge = back[at]
+            taken.append(edge)
+            at = start[edge]
+            at = at[at > first[owner[at]]]
+        path = np.concatenate(taken)
+        path = path[np.argsort(start[path])]
+
+        through = ahead[start] + score + behind[end]
+        through[path] = -np.inf
+        second = np.full(len(words), -np.inf)
+        np.maximum.at(second, owner[start], through)
+        ids, cuts = piece[path], np.searchsorted(owner[start[path]], np.arange(len(words) + 1)).tolist()
+        data = ids.astype("<u4").tobytes()
+        found = [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        for i in set(owner[start[path[ids < 0]]].tolist()):
+            spelled = [[p] if p >= 0 else [self.bytes[b] for b in chr(-1 - p).encode()] for p in ids[cuts[i] : cuts[i + 1]].tolist()]
+            found[i] = np.array([p for part in spelled for p in part], "<u4").tobytes()
+        return list(zip(found, ahead[last].tolist(), np.maximum(ahead[last] - second, 0.0).tolist()))
+
+    def split(self, texts: list[str]) -> list[tuple[list[str], list[tuple[bytes, float, float]]]]:
+        """The words of each text and what ``best_of_each`` says of them; words met before are looked up."""
+        words = [_WORD.findall(t) for t in texts]
+        distinct = list(dict.fromkeys(itertools.chain.from_iterable(words)))
+        entries = dict(zip(distinct, map(self._known.get, distinct)))
+        missing = [w for w, entry in entries.items() if entry is None]
+        fresh = {w: self._older[w] for w in missing if w in self._older}
+        unseen = [w for w in missing if w not in fresh]
+        for i in range(0, len(unseen), WORDS_AT_ONCE):
+            part = unseen[i : i + WORDS_AT_ONCE]
+            fresh.update(zip(part, self.best_of_each(part)))
+        if len(self._known) > CACHED_WORDS:
+            self._older, self._known = self._known, {}
+        self._known.update((w, entry) for w, entry in fresh.items() if len(w) <= 64)
+        entries.update(fresh)
+        return [(found, list(map(entries.__getitem__, found))) for found in words]
+
+    def _search_others(self, word: str, ids: bytes) -> list[tuple[float, bytes]]:
+        """The best segmentations but the one with these ``ids``: what each loses, and its ids."""
+        found = [(score, np.array(path, "<u4").tobytes()) for score, path in self.search(word, self.best)]
+        return [(found[0][0] - score, path) for score, path in found if path != ids][: self.best - 1]
+
+    def n_best(self, words: list[str], entries: list[tuple[bytes, float, float]]) -> list[tuple[float, dict[int, bytes]]]:
+        """The best segmentations of a text, best first: the score, and the ids of the words that depart from their own best."""
         # a result that departs from the best in a word outside the few with the
         # smallest loss is beaten by as many results that depart in one of those
-        open_words = heapq.nsmallest(self.best - 1, (i for i, w in enumerate(words) if len(w) > 1), key=lambda i: words[i][0][0] - words[i][1][0])
-        choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for i in open_words:
-            lost = [words[i][0][0] - path[0] for path in words[i]]
-            choices = heapq.nsmallest(self.best, [(a + b, {**taken, i: k}) for a, taken in choices for k, b in enumerate(lost)], key=lambda c: c[0])
-        total = sum(w[0][0] for w in words)
-        return [(total - loss, tuple(p for i, w in enumerate(words) for p in w[taken.get(i, 0)][1])) for loss, taken in choices]
-
-    def summary(self, text: str) -> tuple[list[int], list[float]]:
-        """The best segmentation's ids and the scores of the N best."""
-        words = [self.word(w) for w in _WORD.findall(text)]
-        losses = heapq.nsmallest(self.best - 1, [[w[0][0] - p[0] for p in w] for w in words if len(w) > 1], key=lambda lost: lost[1])
-        sums = [0.0]
-        for lost in losses:
-            sums = sorted([a + b for a in sums for b in lost])[: self.best]
-        total = sum([w[0][0] for w in words])
-        return [p for w in words for p in w[0][1]], [total - s for s in sums]
+        losses = np.array([loss for _, _, loss in entries])
+        open_words = np.argsort(losses, kind="stable") if len(losses) < self.best else np.argpartition(losses, self.best - 1)
+        choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for i in open_words[: self.best - 1].tolist():
+            if losses[i] < math.inf:
+                others = self._others(words[i], entries[i][0])
+                choices += [(lost + more, {**taken, i: ids}) for lost, taken in choices for more, ids in others]
+                choices = heapq.nsmallest(self.best, choices, key=lambda c: c[0])
+        total = math.fsum([score for _, score, _ in entries])
+        return [(total - lost, taken) for lost, taken in choices]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces spell."""
-        known = self._byte_of
-        return b"".join([bytes([known[i]]) if i in known else self._spelled[i] for i in ids]).decode()
-
-    @functools.cached_property
-    def _spelled(self) -> list[bytes]:
-        return [p.replace(SPACE, " ").encode() for p in self.pieces]
+        return b"".join(map(self._spelled.__getitem__, ids)).decode()
 
 
 @functools.lru_cache(maxsize=1)
@@ -157,10 +260,12 @@ def encode(docs: DataFrame, model_path: str, best: int = BEST, id_col: str = "do
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                found = [model.summary(t) for t in texts]
-                exact = [model.decode(ids) == text for (ids, _), text in zip(found, texts)]
-                columns = [pa.array([np.array(ids, np.int32) for ids, _ in found], pa.list_(pa.int32())), pa.array([s for _, s in found], pa.list_(pa.float64())), pa.array(exact)]
-                crc = pa.array([zlib.crc32(np.array(ids, "<u4").tobytes()) for ids, _ in found], pa.int64())
+                split = model.split(texts)
+                ids = [np.frombuffer(b"".join([entry[0] for entry in entries]), "<u4") for _, entries in split]
+                scores = [[score for score, _ in model.n_best(*found)] for found in split]
+                exact = [model.decode(i.tolist()) == text for i, text in zip(ids, texts)]
+                columns = [pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())), pa.array(exact)]
+                crc = pa.array([zlib.crc32(i.tobytes()) for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, crc], names=["doc_id", "piece_ids", "scores", "exact", "ids_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

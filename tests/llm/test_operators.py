@@ -139,6 +139,9 @@ def test_segmentations_are_the_best_and_decode():
         def totals(end):
             return [0.0] if end == 0 else [t + score for start, score, _ in edges[end] for t in totals(start)]
 
-        found = model.n_best(text)
+        ((words, entries),) = model.split([text])
+        found = model.n_best(words, entries)
         assert [s for s, _ in found] == pytest.approx(sorted(totals(len(text)), reverse=True)[: model.best])
-        assert all(model.decode(list(ids)) == text for _, ids in found)
+        ids = [b"".join(taken.get(i, entry[0]) for i, entry in enumerate(entries)) for _, taken in found]
+        assert len(set(ids)) == len(found)
+        assert all(model.decode(memoryview(i).cast("I").tolist()) == text for i in ids)
