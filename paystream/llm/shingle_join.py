@@ -128,7 +128,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame
     right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     union = F.size("_a") + F.size("_b") - shared
-    return tables.keep(pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * union).select("a", "b"), "shingle-links")
+    return tables.keep(pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * union).select(pairs.columns), "shingle-links")
 
 
 def _may_match(n: str, m: str) -> F.Column:
@@ -199,12 +199,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     within = parts.drop("n").alias("l").join(parts.drop("n").alias("r"), "grp").where("l.part < r.part").select("grp", "l.part", "grp", "r.part").toDF("x", "p", "y", "q")
     one = placed.select(F.col("grp").alias("x"), F.col("part").alias("p"), F.col("member").alias("a"))
     two = placed.select(F.col("grp").alias("y"), F.col("part").alias("q"), F.col("member").alias("b"))
-    rest = across.union(within).distinct().join(one, ["x", "p"]).join(two, ["y", "q"]).select("a", "b")
-    labels = connected_components(links.union(_verified(rest, docs, ranks)))
-
-    found = members.join(labels, members["member"] == labels["node"], "left").select(
-        "n", "hash_a", "hash_b", F.coalesce("component", "member").alias("component_id")
-    )
+    rest = across.union(within).distinct().join(one, ["x", "p"]).join(two, ["y", "q"]).select("a", "b", "p", "q")
+    # only whole components are left to connect, of which few are linked to others
+    merged = connected_components(_verified(rest, docs, ranks).select("p", "q"))
+    final = placed.join(merged, placed["part"] == merged["node"], "left").select("member", F.coalesce("component", "part").alias("component_id"))
+    found = members.join(final, "member").select("n", "hash_a", "hash_b", "component_id")
     rows = sets.select("doc_id", "n", "hash_a", "hash_b")
     return rows.join(found, ["n", "hash_a", "hash_b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")

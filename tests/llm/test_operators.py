@@ -43,6 +43,27 @@ def test_near_duplicates(odd):
     assert found[3] == found[4] == (116, 3) and found[5][1] == 3 and found[7][1] == 7
 
 
+def test_near_duplicate_chains(spark):
+    """Texts that drift word by word: their ends are linked only through the versions between."""
+    draw = random.Random(13)
+    vocabulary = [f"w{i}" for i in range(500)]
+    texts = []
+    for _ in range(5):
+        words = draw.choices(vocabulary, k=draw.randint(60, 150))
+        for _ in range(14):
+            texts.append(" ".join(words))
+            words[draw.randrange(len(words))] = draw.choice(vocabulary)
+    draw.shuffle(texts)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((want[a], want[b]))
+            want = [low if part == high else part for part in want]
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(documents(spark, enumerate(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_repeated_passages(spark):
     draw = random.Random(3)
     letters = lambda n: "".join(draw.choices("abcdeé ", k=n))
