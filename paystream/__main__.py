@@ -2,9 +2,11 @@
 
     python -m paystream list
     python -m paystream run <job> <tables_dir> <output_dir> [--format parquet]
+        [--since 2026-03-02T00:00:00Z] [--card-id card_000000001] [--rows 30]
     python -m paystream daily-close <tables_dir> <deployment_dir>
 
-``run`` writes the job's DataFrame to ``output_dir``. ``daily-close`` takes in
+``run`` writes the job's DataFrame to ``output_dir``. Reports take the instant,
+the card and the number of rows they are about. ``daily-close`` takes in
 new messages and brings the daily summary up to date through the streaming
 pipeline, whose tables and checkpoints stay in ``deployment_dir`` for the next
 night. It then reconciles the layers. Both ``daily-close`` and
@@ -16,6 +18,7 @@ On a cluster, launch it with spark-submit so the cluster's settings
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import Row
@@ -38,6 +41,8 @@ STREAMING = {
     "dedup_within_watermark": stream_jobs.dedup_within_watermark,
 }
 
+REPORT_OPTIONS = ("since", "card_id", "rows")
+
 
 def _batch_names() -> list[str]:
     return sorted(
@@ -68,6 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output_dir")
     run.add_argument("--format", default="parquet")
     run.add_argument("--streaming", action="store_true", help="use the streaming variant where one exists")
+    run.add_argument("--since", help="report on rows received from this instant on")
+    run.add_argument("--card-id", help="the card to report on")
+    run.add_argument("--rows", type=int, help="how many rows to report")
     close = sub.add_parser("daily-close")
     close.add_argument("tables_dir")
     close.add_argument("deployment_dir")
@@ -78,8 +86,8 @@ def main(argv: list[str] | None = None) -> int:
         print("streaming:", " ".join(sorted(STREAMING)))
         return 0
 
-    spark = build_session(app_name=f"paystream-{args.command}")
     if args.command == "daily-close":
+        spark = build_session(app_name="paystream-daily-close")
         row = stream_jobs.daily_close(spark, args.tables_dir, paths=LayerPaths(args.deployment_dir)).first()
         return _gate(row)
 
@@ -87,7 +95,11 @@ def main(argv: list[str] | None = None) -> int:
     fn = fn or getattr(batch_jobs, args.job, None) or STREAMING.get(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job}")
-    fn(spark, args.tables_dir).write.format(args.format).save(args.output_dir)
+    options = {name: value for name in REPORT_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(fn).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    spark = build_session(app_name="paystream-run")
+    fn(spark, args.tables_dir, **options).write.format(args.format).save(args.output_dir)
     if args.job == "reconcile_layers":
         return _gate(spark.read.format(args.format).load(args.output_dir).first())
     return 0

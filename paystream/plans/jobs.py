@@ -8,6 +8,8 @@ nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paystream.operators import (
@@ -207,38 +209,38 @@ def watermark_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # reports
-def rows_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rows_since(_layers(spark, tables_dir).silver.select(*SILVER_COLUMNS))
+def rows_since(spark: SparkSession, tables_dir: str, since: dt.datetime | str = reports.DEFAULT_SINCE) -> DataFrame:
+    return reports.rows_since(_layers(spark, tables_dir).silver.select(*SILVER_COLUMNS), since)
 
 
-def top_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_cards(_layers(spark, tables_dir).silver)
+def top_cards(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
+    return reports.top_cards(_layers(spark, tables_dir).silver, rows)
 
 
-def top_cards_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_cards_since(_layers(spark, tables_dir).silver)
+def top_cards_since(spark: SparkSession, tables_dir: str, since: dt.datetime | str = reports.DEFAULT_SINCE, rows: int = 10) -> DataFrame:
+    return reports.top_cards_since(_layers(spark, tables_dir).silver, since, rows)
 
 
-def card_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.card_timeline(_layers(spark, tables_dir).silver)
+def card_timeline(spark: SparkSession, tables_dir: str, card_id: str | None = None, rows: int = 30) -> DataFrame:
+    return reports.card_timeline(_layers(spark, tables_dir).silver, card_id, rows)
 
 
-def merchant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merchant_report(spark: SparkSession, tables_dir: str, rows: int = 30) -> DataFrame:
     # the gold table and its watermark both read silver: parse the topic once
     checkpoint_root(spark)
-    return reports.merchant_report(_layers(spark, tables_dir).narrowed().closed_merchant_metrics)
+    return reports.merchant_report(_layers(spark, tables_dir).narrowed().closed_merchant_metrics, rows)
 
 
-def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_report(spark: SparkSession, tables_dir: str, rows: int = 50) -> DataFrame:
     # the gold table and its watermark both read silver: parse the topic once
     checkpoint_root(spark)
-    return reports.alert_report(_layers(spark, tables_dir).narrowed().closed_velocity_alerts)
+    return reports.alert_report(_layers(spark, tables_dir).narrowed().closed_velocity_alerts, rows)
 
 
-def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_report(spark: SparkSession, tables_dir: str, rows: int = 50) -> DataFrame:
     # the gold table and its watermark both read silver: parse the topic once
     checkpoint_root(spark)
-    return reports.daily_report(_layers(spark, tables_dir).narrowed().closed_daily_summary)
+    return reports.daily_report(_layers(spark, tables_dir).narrowed().closed_daily_summary, rows)
 
 
 # merchant directory

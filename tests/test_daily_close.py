@@ -1,7 +1,8 @@
-"""The nightly close writes the summary first and fails exactly when the reconciliation does."""
+"""The nightly close writes the summary first and fails exactly when the reconciliation does; reports take their options."""
 
 from __future__ import annotations
 
+import pytest
 import support
 from builders import event, message, topic
 
@@ -54,3 +55,16 @@ def test_exit_status_of_the_reconciliation(spark, workdir, monkeypatch):
     # an id that is valid once and rejected once counts as quarantined and cleaned: the layers do not balance
     add_messages(spark, tables, [message(event(transaction_id="a", amount=-1.0), 2)])
     assert main(["run", "reconcile_layers", tables, f"{workdir}/unbalanced"]) == 1
+
+
+def test_report_options_reach_the_job(spark, workdir, monkeypatch):
+    monkeypatch.setattr("paystream.__main__.build_session", lambda **_: spark)
+    tables = f"{workdir}/tables"
+    spark.read.parquet(f"{support.tables_dir('sf0.001')}/settled_transactions.parquet").limit(0).write.parquet(
+        f"{tables}/settled_transactions.parquet"
+    )
+    add_messages(spark, tables, [message(event(transaction_id=i, card_id=card), n) for n, (i, card) in enumerate(["ax", "by", "cy", "dy"], 1)])
+    assert main(["run", "card_timeline", tables, f"{workdir}/timeline", "--card-id", "y", "--rows", "2"]) == 0
+    assert sorted(r["transaction_id"] for r in spark.read.parquet(f"{workdir}/timeline").collect()) == ["b", "c"]
+    with pytest.raises(SystemExit):
+        main(["run", "top_cards", tables, f"{workdir}/refused", "--card-id", "y"])
