@@ -239,6 +239,22 @@ class PieceModel:
         total = math.fsum([score for _, score, _ in entries])
         return [(total - lost, taken) for lost, taken in choices]
 
+    def segmentations(self, text: str, found: tuple[list[str], list[tuple[bytes, float, float]]]) -> tuple[list[tuple[float, bytes]], bool]:
+        """The best segmentations of a text that ``split`` has cut, as score and ids, best first; whether all decode to the text."""
+        words, entries = found
+        own = [ids for ids, _, _ in entries]
+        exact, results = self._spells(b"".join(own)) == text.encode(), []
+        for score, taken in self.n_best(words, entries):
+            whole = own.copy()
+            for i, ids in taken.items():
+                whole[i] = ids
+                exact = exact and self._spells(ids) == self._spells(own[i])
+            results.append((score, b"".join(whole)))
+        return results, exact
+
+    def _spells(self, ids: bytes) -> bytes:
+        return b"".join(map(self._spelled.__getitem__, memoryview(ids).cast("I")))
+
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces spell."""
         return b"".join(map(self._spelled.__getitem__, ids)).decode()
@@ -251,7 +267,10 @@ def piece_model(path: str, best: int = BEST) -> PieceModel:
 
 
 def encode(docs: DataFrame, model_path: str, best: int = BEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, piece_ids, scores, exact``: the best segmentation, the scores of the N best, and whether decoding gives the text back."""
+    """``doc_id, segmentations, exact``: the N best segmentations, best first, and whether each of them decodes to the text.
+
+    A segmentation has its ``score``, its ``piece_ids`` and ``ids_crc32``, the checksum of the ids as little-endian 32-bit numbers.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,19 +279,24 @@ def encode(docs: DataFrame, model_path: str, best: int = BEST, id_col: str = "do
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                split = model.split(texts)
-                ids = [np.frombuffer(b"".join([entry[0] for entry in entries]), "<u4") for _, entries in split]
-                scores = [[score for score, _ in model.n_best(*found)] for found in split]
-                exact = [model.decode(i.tolist()) == text for i, text in zip(ids, texts)]
-                columns = [pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())), pa.array(exact)]
-                crc = pa.array([zlib.crc32(i.tobytes()) for i in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, crc], names=["doc_id", "piece_ids", "scores", "exact", "ids_crc32"])
+                found, exact = zip(*map(model.segmentations, texts, model.split(texts)))
+                scores, ids = zip(*itertools.chain.from_iterable(found))
+                pieces = pa.ListArray.from_arrays(_offsets([len(i) // 4 for i in ids]), np.frombuffer(b"".join(ids), "<i4"))
+                each = pa.StructArray.from_arrays([pa.array(scores), pieces, pa.array(map(zlib.crc32, ids), pa.int64())], ["score", "piece_ids", "ids_crc32"])
+                lists = pa.ListArray.from_arrays(_offsets([len(f) for f in found]), each)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(exact)], names=["doc_id", "segmentations", "exact"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(segment, f"doc_id {kind}, piece_ids array<int>, scores array<double>, exact boolean, ids_crc32 long")
+    return docs.mapInArrow(segment, f"doc_id {kind}, segmentations array<struct<score: double, piece_ids: array<int>, ids_crc32: long>>, exact boolean")
+
+
+def _offsets(sizes: list[int]) -> pa.Array:
+    """Where lists of these sizes begin and end when they stand one behind the other."""
+    return pa.array(np.cumsum([0, *sizes]), pa.int32())
 
 
 def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's best segmentation and how close the next best ones come."""
+    """The N best segmentations of every document, best first: number of pieces, checksum of their ids, and score of each."""
     found = encode(tables.read(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "ids_crc32", "scores", "exact")
+    sizes = F.transform("segmentations", lambda s: F.size(s["piece_ids"]).cast("long"))
+    return found.select("doc_id", sizes.alias("n_pieces"), F.col("segmentations.ids_crc32").alias("ids_crc32"), F.col("segmentations.score").alias("scores"), "exact")

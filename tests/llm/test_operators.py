@@ -166,3 +166,24 @@ def test_segmentations_are_the_best_and_decode():
         ids = [b"".join(taken.get(i, entry[0]) for i, entry in enumerate(entries)) for _, taken in found]
         assert len(set(ids)) == len(found)
         assert all(model.decode(memoryview(i).cast("I").tolist()) == text for i in ids)
+
+
+def test_every_segmentation_is_returned(spark):
+    """Against all ways to cut the text, with their pieces."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [(1, "the cat  is"), (2, "漢▁\n xyz"), (3, ""), (4, None), (4, "a"), (None, "the cat")]
+    rows = segmentation.encode(documents(spark, texts), path).collect()
+    model = segmentation.PieceModel(path)
+    got = {(r["doc_id"], model.decode(r["segmentations"][0]["piece_ids"])): r for r in rows}
+    assert len(rows) == len(got) == len(texts)
+    for i, text in texts:
+        _, edges = model.lattice(text or "")
+
+        def ways(end):
+            return {(): 0.0} if end == 0 else {ids + piece: t + score for start, score, piece in edges[end] for ids, t in ways(start).items()}
+
+        every, row = ways(len(text or "")), got[i, text or ""]
+        found = {tuple(s["piece_ids"]): s["score"] for s in row["segmentations"]}
+        assert row["exact"] and len(found) == len(row["segmentations"])
+        assert list(found.values()) == pytest.approx(sorted(every.values(), reverse=True)[: model.best])
+        assert found == pytest.approx({ids: every[ids] for ids in found})
