@@ -6,8 +6,10 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystream.llm import exact_dedup, packing, pseudonyms, quality_rules, repeated_passages, segmentation, sharding, shingle_join, toxicity, warc
 
@@ -143,6 +145,29 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert got[1]["text"].split()[1] in new and got[2]["text"] is None
 
 
+def test_pseudonyms_of_dates_and_telephones_in_other_formats(spark):
+    """All values are made up for the test."""
+    values = ["31.12.1984", "12/31/1984", "31/12/1984", "1984-12-31", "3.4.1984", "04/03/1984", "+49 30 1234567", "+49301234567", "+33 1 23 45 67 89", "+44 20 7946 0958"]
+    kept = ["31.02.1984", "13/13/1984", "1.12.1984.7", "+12 34", "+0 12345678"]
+    docs = documents(spark, enumerate([f"on {v}, then" for v in values + kept]))
+    got = [r["text"][3:-6] for r in pseudonyms.pseudonymised(docs, "made-up key").orderBy("doc_id").collect()]
+    assert got[len(values):] == kept
+    new = dict(zip(values, got))
+    assert all(v != n for v, n in new.items())
+    assert [re.sub(r"\d", "0", new[v]) for v in values if len(v) > 8] == [re.sub(r"\d", "0", v) for v in values if len(v) > 8]
+    day, month, year = new["31.12.1984"].split(".")
+    assert (new["12/31/1984"], new["31/12/1984"], new["1984-12-31"]) == (f"{month}/{day}/{year}", f"{day}/{month}/{year}", f"{year}-{month}-{day}")
+    assert [int(n) for n in new["3.4.1984"].split(".")] == [int(new["04/03/1984"].split("/")[i]) for i in (1, 0, 2)]
+    assert new["+49 30 1234567"].replace(" ", "") == new["+49301234567"] and new["+33 1 23 45 67 89"].startswith("+33 ")
+
+
+def test_dates_are_permuted(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1900-01-01', DATE'2100-12-31')) AS day")
+    for form in ("MM/dd/yyyy", "dd/MM/yyyy"):
+        new = days.select(pseudonyms.pseudonym(F.date_format("day", form), "made-up key").alias("new"))
+        assert new.select(F.count_distinct("new"), F.count(F.to_date("new", form))).first() == (days.count(), days.count())
+
+
 def test_archives_round_trip(spark, workdir):
     pages = spark.createDataFrame([(1, "u", "abc" * 50), (2, None, "abc" * 50), (3, "v", None), (4, "w", "é\r\n\r\n")], "page_id long, url string, html string")
     files = warc.tables.keep(warc.write_archives(warc.page_chunks(pages, chunk=40), workdir), "files")
