@@ -8,7 +8,9 @@ hours.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,17 +73,17 @@ def country_hop_alerts(silver: DataFrame, within_seconds: int = HOUR) -> DataFra
     )
 
 
-def _report_bursts(pdf: pd.DataFrame, span_micros: int) -> pd.DataFrame:
-    """Greedy pass over one group's qualifying rows, already in time order."""
-    keep = []
-    last = None
-    for ts in pdf["ts"].to_numpy():
-        if last is None or ts >= last + span_micros:
-            keep.append(True)
-            last = ts
-        else:
-            keep.append(False)
-    return pdf[keep]
+def _report_bursts(batches: Iterator[pa.RecordBatch], span_micros: int) -> Iterator[pa.RecordBatch]:
+    """Greedy pass over qualifying rows sorted by group, run and time; only the last reported time is carried along."""
+    current, last = None, 0
+    for batch in batches:
+        keep = []
+        for card, merchant, amount, run, ts in zip(*(batch.column(c).to_pylist() for c in ("card_id", "merchant_id", "amount", "run", "ts"))):
+            key = (card, merchant, amount if amount == amount else "NaN", run)
+            keep.append(key != current or ts >= last + span_micros)
+            if keep[-1]:
+                current, last = key, ts
+        yield batch.filter(pa.array(keep, pa.bool_()))
 
 
 def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds: int = 10 * MINUTE) -> DataFrame:
@@ -94,7 +96,8 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
     reported when it is the group's first or at least ``span`` after the last
     reported one. Only qualifying rows reach that sequential pass, and it runs
     per run of consecutive span-long buckets with qualifying rows, since the
-    chain restarts after an empty bucket.
+    chain restarts after an empty bucket. The pass streams over sorted rows, so
+    a run of any length needs no more memory than a short one.
     """
     span = span_seconds * MICROS_PER_SECOND
     ts = F.unix_micros("kafka_timestamp")
@@ -106,7 +109,6 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
         "card_id",
         "merchant_id",
         "amount",
-        "transaction_id",
         ts.alias("ts"),
         F.inline(
             F.array(
@@ -119,7 +121,7 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
     ahead = Window.partitionBy(*group, "bucket").orderBy("ts").rangeBetween(0, span - 1)
     counted = placed.withColumn("charges", F.count(F.lit(1)).over(ahead)).filter(F.col("own"))
     qualifying = counted.filter(F.col("charges") >= F.lit(min_charges)).select(
-        *group, "transaction_id", "ts", "charges", "bucket"
+        *group, "ts", "charges", "bucket"
     )
     # Reports are at least a span apart, so a bucket holds at most one, and a report
     # two buckets back cannot hold back the current bucket: the greedy chain restarts
@@ -134,13 +136,8 @@ def repeat_charge_bursts(silver: DataFrame, min_charges: int = 3, span_seconds:
         ).over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)),
     )
     chained = qualifying.join(runs, on=[*group, "bucket"]).drop("bucket")
-    schema = "card_id string, merchant_id string, amount double, transaction_id string, ts long, charges long, run long"
-
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "transaction_id"], kind="mergesort")
-        return _report_bursts(pdf, span)
-
-    reported = chained.groupBy(*group, "run").applyInPandas(report, schema=schema)
+    in_order = chained.repartition(*group, "run").sortWithinPartitions(*group, "run", "ts")
+    reported = in_order.mapInArrow(lambda batches: _report_bursts(batches, span), in_order.schema)
     return reported.select(*group, F.timestamp_micros("ts").alias("first_at"), "charges")
 
 

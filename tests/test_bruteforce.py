@@ -8,6 +8,7 @@ import datetime as dt
 import json
 import math
 
+import pyarrow as pa
 import pytest
 import support
 
@@ -235,6 +236,21 @@ def test_volume_anomaly_needs_only_a_week_of_other_days(spark):
     assert [r["payments"] for r in models.merchant_volume_anomaly(build(spark, times)).collect()] == [63]
 
 
+def test_repeat_charge_pass_streams_a_long_run():
+    # made-up charges, one a minute: each batch is answered before the next one is read
+    read = []
+
+    def batches():
+        for first in range(0, 60, 7):
+            read.append(first)
+            rows = [{"card_id": "c", "merchant_id": "m", "amount": 5.0, "run": 1, "ts": t} for t in range(first, min(first + 7, 60))]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    found = sequences._report_bursts(batches(), span_micros=10)
+    assert next(found).column("ts").to_pylist() == [0] and read == [0]
+    assert [t for batch in found for t in batch.column("ts").to_pylist()] == [10, 20, 30, 40, 50]
+
+
 def test_repeat_charge_bursts_on_random_made_up_rows(spark):
     # made-up payments: a few cards charging a few amounts at random minutes, dense enough for bursts
     import random
