@@ -46,20 +46,27 @@ def raw_event(text: Column, strict: bool = True) -> Column:
     The parser stops after the first complete value and would accept any text
     behind it. The payload is therefore read as the first of two array items;
     only when nothing else stands between them does the second, an end mark,
-    follow directly.
+    follow directly. The mark holds a hash of the whole text, so a payload
+    cannot bring one of its own.
 
     Keep this in its own projection and call ``typed_event`` on the result in
     the next one, so the text is parsed once however many fields are read.
     """
     if not strict:
         return F.from_json(text, T.StructType([T.StructField(n, t, True) for n, t in EVENT_FIELDS]), _JSON_OPTIONS)
-    fields = [T.StructField(n, T.VariantType(), True) for n in (*(n for n, _ in EVENT_FIELDS), _END)]
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    fields = [*(T.StructField(n, T.VariantType(), True) for n, _ in EVENT_FIELDS), T.StructField(_END, T.LongType(), True)]
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     return F.from_json(marked, T.ArrayType(T.StructType(fields)), _JSON_OPTIONS)
 
 
-def typed_event(raw: Column, strict: bool = True) -> list[Column]:
-    """Second step: the ten typed event columns from ``raw_event``.
+def _event(raw: Column, text: Column) -> Column:
+    """The payload's fields if the text is one whole JSON object, else NULL."""
+    whole = (F.size(raw) == F.lit(2)) & (F.get(raw, F.lit(1))[_END] == F.xxhash64(text))
+    return F.when(whole, F.get(raw, F.lit(0)))
+
+
+def typed_event(raw: Column, text: Column, strict: bool = True) -> list[Column]:
+    """Second step: the ten typed event columns from ``raw_event`` of ``text``.
 
     A field that is absent, JSON null or of another JSON type (a quoted amount,
     a numeric card id) is NULL. Text that is not one JSON object gives NULLs.
@@ -70,13 +77,18 @@ def typed_event(raw: Column, strict: bool = True) -> list[Column]:
     """
     if not strict:
         return [raw[n].alias(n) for n, _ in EVENT_FIELDS]
-    whole = (F.size(raw) == F.lit(2)) & F.get(raw, F.lit(1))[_END].isNotNull()
-    event = F.when(whole, F.get(raw, F.lit(0)))
+    event = _event(raw, text)
     return [
         _typed_field(F.schema_of_variant(event[n]), event[n], data_type).alias(n) for n, data_type in EVENT_FIELDS
     ]
 
 
+def text_field(raw: Column, text: Column, name: str) -> Column:
+    """A field that was sent as a JSON string, whatever its type should be; otherwise NULL."""
+    value = _event(raw, text)[name]
+    return _typed_field(F.schema_of_variant(value), value, T.StringType())
+
+
 # A payload timestamp must be an ISO-8601 date-time with a zone: Z or +HH:MM / -HH:MM.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 

@@ -35,7 +35,7 @@ def land(topic: DataFrame, strict: bool = True, ingested_at: Column | None = Non
     # through the generator unchanged, so a partitioning on them survives.
     parsed = decoded.select(*decoded.columns, F.inline(F.array(F.struct(raw_event(F.col("raw_json"), strict).alias("payload")))))
     return parsed.select(
-        *typed_event(F.col("payload"), strict),
+        *typed_event(F.col("payload"), F.col("raw_json"), strict),
         *decoded.columns,
         (ingested_at if ingested_at is not None else F.current_timestamp()).alias("ingested_at"),
     )

@@ -156,6 +156,23 @@ def reconcile(bronze_all: DataFrame, quarantine: DataFrame, silver: DataFrame) -
     )
 
 
+def reconciliation_breaks(bronze_all: DataFrame, quarantine: DataFrame, silver: DataFrame) -> DataFrame:
+    """The ids that unbalance ``reconcile``, each with its share of the difference.
+
+    An id is balanced when it has one row in either quarantine or the cleaned
+    rows drawn from the topic. Rows without an id count as one id.
+    """
+    landed = distinct_positions(bronze_all.select(*POSITION_COLUMNS, "transaction_id"))
+    cleaned = silver.select(*POSITION_COLUMNS, "transaction_id").join(landed.select(*POSITION_COLUMNS), on=list(POSITION_COLUMNS), how="left_semi")
+    layers = ("landed", landed), ("quarantined", quarantine), ("cleaned", cleaned)
+    marked = [df.select("transaction_id", F.lit(name).alias("layer")) for name, df in layers]
+    counts = marked[0].union(marked[1]).union(marked[2]).groupBy("transaction_id").agg(
+        *[F.count_if(F.col("layer") == F.lit(name)).alias(name) for name, _ in layers]
+    )
+    difference = F.col("cleaned") + F.col("quarantined") - (F.col("landed") > F.lit(0)).cast("long")
+    return counts.withColumn("difference", difference).filter(F.col("difference") != F.lit(0))
+
+
 class ReconciliationFailed(RuntimeError):
     """Raised by gated jobs when the layer reconciliation does not balance."""
 

@@ -11,21 +11,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paystream.functions.timebuckets import shift
 from paystream.operators import (
     analytics,
+    card_activity,
     enrichment,
     faults,
+    gold,
     graph,
     models,
     publish,
     quality,
     reports,
+    restatement,
     sequences,
     sketches,
     topic_audit,
 )
-from paystream.plans.layers import PaymentLayers
+from paystream.plans.layers import WATERMARK_DELAY_SECONDS, PaymentLayers
 from paystream.schemas import BRONZE_COLUMNS, CLASSIFIED_COLUMNS, SILVER_COLUMNS
 from paystream.session import checkpoint_root
 from paystream.sources.tables import TableSet
@@ -152,6 +157,20 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile(layers.bronze_all, layers.quarantine, layers.silver)
 
 
+def reconciliation_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    layers = _layers(spark, tables_dir).narrowed()
+    return quality.reconciliation_breaks(layers.bronze_all, layers.quarantine, layers.silver)
+
+
+def restate_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary as published from the settled table against the same days over all cleaned payments."""
+    layers = _layers(spark, tables_dir)
+    closed = layers.settled.select(shift(F.max("kafka_timestamp"), -WATERMARK_DELAY_SECONDS)).scalar()
+    published, restated = (gold.closed_before(gold.daily_summary(s), closed, "day_end") for s in (layers.settled, layers.silver))
+    return restatement.stale_groups(published, restated)
+
+
 def silver_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silver_integrity(TableSet(tables_dir).settled(spark))
 
@@ -358,3 +377,20 @@ def inactive_merchant_payments(spark: SparkSession, tables_dir: str) -> DataFram
 
 def distinct_cards_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.distinct_cards_sketch(_layers(spark, tables_dir).silver)
+
+
+# card activity
+def card_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_activity.card_sessions(_layers(spark, tables_dir).silver)
+
+
+def decline_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    silver = _layers(spark, tables_dir).stored_silver("card_id", "merchant_id", "status", "amount", "kafka_timestamp")
+    return card_activity.decline_recovery(silver)
+
+
+def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    silver = _layers(spark, tables_dir).stored_silver("card_id", "merchant_id", "kafka_timestamp")
+    return card_activity.common_purchase_points(silver, gold.velocity_alerts(silver))

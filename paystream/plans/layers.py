@@ -81,6 +81,10 @@ class PaymentLayers:
     def silver(self) -> DataFrame:
         return cleansing.refine(self.settled, self.classified_all)
 
+    def stored_silver(self, *columns: str) -> DataFrame:
+        """Some columns of silver, cleaned once and stored, for reports that read them more than once."""
+        return self.silver.select(*columns).checkpoint()
+
     # gold, all windows
     @cached_property
     def merchant_metrics(self) -> DataFrame:
@@ -117,8 +121,9 @@ class PaymentLayers:
 
         The classified messages are projected to the columns that counts and
         gold aggregates read and materialised with a reliable checkpoint;
-        bronze, quarantine, silver and gold then derive from that narrow copy
-        instead of each parsing the topic again.
+        bronze, quarantine and silver then derive from that narrow copy
+        instead of each parsing the topic again. Silver is stored too, so its
+        de-duplication runs once however many counts and gold tables read it.
         """
         return NarrowLayers(self)
 
@@ -160,4 +165,4 @@ class NarrowLayers(PaymentLayers):
 
     @cached_property
     def silver(self) -> DataFrame:
-        return cleansing.refine(self.settled, self.classified_all, columns=NARROW_COLUMNS)
+        return cleansing.refine(self.settled, self.classified_all, columns=NARROW_COLUMNS).checkpoint()
