@@ -4,6 +4,8 @@
     python -m paystream run <job> <tables_dir> <output_dir> [--format parquet]
         [--since 2026-03-02T00:00:00Z] [--card-id card_000000001] [--rows 30]
     python -m paystream daily-close <tables_dir> <deployment_dir>
+    python -m paystream stream <deployment_dir> --tables <tables_dir>
+    python -m paystream stream <deployment_dir> --topic-option kafka.bootstrap.servers=... --topic-option subscribe=...
 
 ``run`` writes the job's DataFrame to ``output_dir``. Reports take the instant,
 the card and the number of rows they are about. ``daily-close`` takes in
@@ -11,6 +13,9 @@ new messages and brings the daily summary up to date through the streaming
 pipeline, whose tables and checkpoints stay in ``deployment_dir`` for the next
 night. It then reconciles the layers. Both ``daily-close`` and
 ``run reconcile_layers`` exit with status 1 when the reconciliation fails.
+``stream`` runs landing, cleaning, quarantine, merchant metrics and velocity
+alerts together until it is stopped; it continues from what ``deployment_dir``
+holds and exits with an error when a stream fails.
 On a cluster, launch it with spark-submit so the cluster's settings
 (master, ``spark.checkpoint.dir``, shuffle partitions) apply.
 """
@@ -26,6 +31,9 @@ from pyspark.sql import Row
 from paystream.operators.quality import ReconciliationFailed, require_passed
 from paystream.plans import jobs as batch_jobs
 from paystream.session import build_session
+from paystream.sources.tables import TableSet
+from paystream.sources.topic import topic_stream
+from paystream.streaming import continuous
 from paystream.streaming import jobs as stream_jobs
 from paystream.streaming.pipeline import LayerPaths
 
@@ -37,6 +45,9 @@ STREAMING = {
     "stream_velocity_alerts": stream_jobs.stream_velocity_alerts,
     "stream_daily_summary": stream_jobs.stream_daily_summary,
     "stream_dead_letters": stream_jobs.stream_dead_letters,
+    "dead_letters": stream_jobs.dead_letters,
+    "reprocess_quarantine": stream_jobs.reprocess_quarantine,
+    "republish_and_rebuild": stream_jobs.republish_and_rebuild,
     "stream_enriched_silver": stream_jobs.stream_enriched_silver,
     "dedup_within_watermark": stream_jobs.dedup_within_watermark,
 }
@@ -79,6 +90,10 @@ def main(argv: list[str] | None = None) -> int:
     close = sub.add_parser("daily-close")
     close.add_argument("tables_dir")
     close.add_argument("deployment_dir")
+    stream = sub.add_parser("stream")
+    stream.add_argument("deployment_dir")
+    stream.add_argument("--tables", help="folder with a topic export and the cleaned table to start from")
+    stream.add_argument("--topic-option", action="append", default=[], help="name=value option of a live topic")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -91,6 +106,19 @@ def main(argv: list[str] | None = None) -> int:
         row = stream_jobs.daily_close(spark, args.tables_dir, paths=LayerPaths(args.deployment_dir)).first()
         return _gate(row)
 
+    if args.command == "stream":
+        if bool(args.tables) == bool(args.topic_option):
+            parser.error("name either a tables folder or the options of a live topic")
+        spark = build_session(app_name="paystream-stream")
+        if args.tables:
+            tables = TableSet(args.tables)
+            topic, settled = stream_jobs.topic(spark, tables), tables.settled(spark)
+        else:
+            options = dict(option.split("=", 1) for option in args.topic_option)
+            topic, settled = topic_stream(spark, fmt="kafka", options=options), None
+        continuous.watch(spark, continuous.start(spark, topic, LayerPaths(args.deployment_dir), settled))
+        return 0
+
     fn = STREAMING.get(args.job) if args.streaming else None
     fn = fn or getattr(batch_jobs, args.job, None) or STREAMING.get(args.job)
     if fn is None:

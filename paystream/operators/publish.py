@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.encode import dead_letter_json, event_json
+from paystream.operators.ordering import numbered, placed
 
 
 def publish_events(df: DataFrame, key: str = "card_id") -> DataFrame:
@@ -23,6 +24,18 @@ def dead_letters(rejected: DataFrame) -> DataFrame:
     )
 
 
-def to_topic_records(messages: DataFrame) -> DataFrame:
-    """(key, value) text columns as the binary pair a topic writer expects."""
-    return messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+def in_card_order(payments: DataFrame, partitions: int) -> DataFrame:
+    """Payments as topic messages with their place on a new topic of ``partitions`` partitions.
+
+    A card's messages share a partition, in which offsets run from 0 without
+    gaps by (time, transaction id).
+    """
+    messages = payments.select(
+        F.pmod(F.xxhash64("card_id"), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("kafka_timestamp").alias("timestamp"),
+        "transaction_id",
+        F.col("card_id").alias("key"),
+        event_json().alias("value"),
+    )
+    stored = placed(messages, ["partition"], ["timestamp", "transaction_id"]).checkpoint()
+    return numbered(stored, ["partition"], "offset")

@@ -23,6 +23,8 @@ per table; use a transactional table format where several writers share one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,31 +55,28 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def insert_new_positions(batch: DataFrame, path: str, schema: T.StructType,
-                         positions: Sequence[str] = ("kafka_partition", "kafka_offset")) -> None:
-    """Append rows whose topic position the table lacks; copies within the batch land once."""
-    spark = batch.sparkSession
+def insert_new_positions(rows: DataFrame, path: str, schema: T.StructType,
+                         positions: Sequence[str] = ("kafka_partition", "kafka_offset"), batch: DataFrame | None = None) -> None:
+    """Append rows whose topic position the table lacks; copies within the batch land once.
+
+    ``batch`` may name the same or more rows by position alone, as they were
+    before parsing. The offset ranges then come from a scan of two columns and
+    nothing is kept between it and the insert.
+    """
+    spark = rows.sparkSession
     partition_col, offset_col = positions
-    rows = batch.dropDuplicates(list(positions)).persist()
-    try:
-        # one row per topic partition in the batch: bounded by the topic's partition count
-        bounds = rows.groupBy(partition_col).agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).collect()
-        if not bounds:
-            return
-        if len(bounds) <= MAX_RANGE_TERMS:
-            ranges = [
-                (F.col(partition_col) == F.lit(b[partition_col])) & F.col(offset_col).between(b["lo"], b["hi"])
-                for b in bounds
-            ]
-            in_range = ranges[0]
-            for r in ranges[1:]:
-                in_range = in_range | r
-        else:
-            in_range = F.col(offset_col).between(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds))
-        existing = scan_or_empty(spark, path, schema).filter(in_range).select(*positions)
-        append(rows.join(existing, on=list(positions), how="left_anti"), path)
-    finally:
-        rows.unpersist()
+    # one row per topic partition in the batch: bounded by the topic's partition count
+    ranges = (batch if batch is not None else rows).groupBy(partition_col)
+    bounds = ranges.agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).collect()
+    if not bounds:
+        return
+    if len(bounds) <= MAX_RANGE_TERMS:
+        terms = [(F.col(partition_col) == F.lit(b[partition_col])) & F.col(offset_col).between(b["lo"], b["hi"]) for b in bounds]
+        in_range = reduce(or_, terms)
+    else:
+        in_range = F.col(offset_col).between(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds))
+    existing = scan_or_empty(spark, path, schema).filter(in_range).select(*positions)
+    append(rows.dropDuplicates(list(positions)).join(existing, on=list(positions), how="left_anti"), path)
 
 
 def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",)) -> None:

@@ -8,7 +8,6 @@ timestamp, timestampType``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 from paystream.functions.payload import utf8_text
 from paystream.schemas import TOPIC_SCHEMA
 
+TOPIC = "card-auth-events"
+
 
 def topic_stream(
     spark: SparkSession,
@@ -38,11 +39,37 @@ def topic_stream(
         opts.setdefault("startingOffsets", starting)
         return reader.options(**opts).load()
     reader = reader.schema(TOPIC_SCHEMA).options(**opts)
-    if path is not None and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if path is not None and is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder or ".")
     return reader.load(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, on any storage that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(found) and files.getFileStatus(found).isFile()
+
+
+def write_topic(messages: DataFrame, path: str | None = None, topic: str = TOPIC, fmt: str = "parquet",
+                options: Mapping[str, str] | None = None) -> None:
+    """Append ``messages(key, value, partition, offset, timestamp)`` to a topic.
+
+    A file format writes an export that ``topic_stream`` and batch readers take
+    in. ``fmt="kafka"`` needs the connector and ``kafka.bootstrap.servers`` in
+    ``options``; the broker then numbers the messages in the order it receives
+    them, so each partition is sent by one task, sorted by offset.
+    """
+    key, value = (F.col(c).cast("binary").alias(c) for c in ("key", "value"))
+    if fmt == "kafka":
+        sent = messages.repartition("partition").sortWithinPartitions("partition", "offset")
+        sent.select(key, value, "partition", F.lit(topic).alias("topic")).write.format(fmt).options(**(options or {})).save()
+        return
+    rows = messages.select(key, value, F.lit(topic).alias("topic"), "partition", "offset", "timestamp", F.lit(0).alias("timestampType"))
+    rows.write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
 def decode_messages(topic: DataFrame) -> DataFrame:
     """Key and value as text, with the position; nothing parsed or filtered."""
     return topic.select(

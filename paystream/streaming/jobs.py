@@ -13,11 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystream.operators import quality
-from paystream.schemas import BRONZE_COLUMNS, CLASSIFIED_COLUMNS, SILVER_COLUMNS
+from paystream.operators import publish, quality
+from paystream.plans.layers import PaymentLayers
+from paystream.schemas import BRONZE_COLUMNS, CLASSIFIED_COLUMNS, EVENT_COLUMNS, POSITION_COLUMNS, SILVER_COLUMNS
 from paystream.session import checkpoint_root
 from paystream.sources.tables import PAYMENT_MESSAGES, TableSet
-from paystream.sources.topic import topic_stream
+from paystream.sources.topic import topic_stream, write_topic
 from paystream.streaming import pipeline
 from paystream.streaming.pipeline import LayerPaths
 
@@ -104,6 +105,30 @@ def daily_close(spark: SparkSession, tables_dir: str, gate: bool = False, paths:
     return check
 
 
+def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine of a topic export to a new dead-letter folder and return what it holds."""
+    target = new_run(spark).table("dead_letters")
+    publish.dead_letters(PaymentLayers(spark, tables_dir).quarantine).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean a topic export, then repair its quarantine and insert what is now valid."""
+    return pipeline.reprocess_quarantine(spark, ingest(spark, tables_dir))
+
+
+def republish_and_rebuild(spark: SparkSession, tables_dir: str, partitions: int = 3) -> DataFrame:
+    """Publish the cleaned history to a new topic in card order, then land and clean it from there into empty tables."""
+    paths = new_run(spark)
+    folder = f"{paths.root}/topic"
+    write_topic(publish.in_card_order(TableSet(tables_dir).settled(spark), partitions), folder)
+    pipeline.run(pipeline.stream_bronze(topic_stream(spark, folder), paths))
+    pipeline.run(pipeline.stream_silver(spark, paths))
+    pipeline.run(pipeline.stream_quarantine(spark, paths))
+    rebuilt = spark.read.parquet(paths.table("silver"))
+    return rebuilt.select("transaction_id", *[c for c in EVENT_COLUMNS if c != "transaction_id"], *POSITION_COLUMNS, "kafka_timestamp", "is_late")
+
+
 def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = new_run(spark)
     pipeline.run(pipeline.stream_dead_letters(spark, topic(spark, TableSet(tables_dir)), paths))

@@ -21,10 +21,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paystream.operators import cleansing, enrichment, gold, landing, publish
+from paystream.operators import cleansing, enrichment, gold, landing, publish, repair
 from paystream.schemas import BRONZE_SCHEMA, CLASSIFIED_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from paystream.sources import sinks
 from paystream.sources.tables import scan_or_empty
@@ -80,9 +81,16 @@ def table_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", o
 
 
 # bronze
+def topic_positions(batch: DataFrame) -> DataFrame:
+    """The positions of topic messages, under the names the tables use."""
+    return batch.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"))
+
+
 def bronze_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Parse and land the topic messages of a batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_new_positions(batch, path, BRONZE_SCHEMA)
+        sinks.insert_new_positions(landing.land(batch), path, BRONZE_SCHEMA, batch=topic_positions(batch))
 
     return write
 
@@ -90,8 +98,7 @@ def bronze_writer(path: str) -> Callable[[DataFrame, int], None]:
 def stream_bronze(topic: DataFrame, paths: LayerPaths, available_now: bool = True, every: str = "30 seconds",
                   writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Land every topic message as a bronze row, once per topic position."""
-    bronze = landing.land(topic)
-    w = bronze.writeStream.foreachBatch(writer or bronze_writer(paths.table("bronze")))
+    w = topic.writeStream.foreachBatch(writer or bronze_writer(paths.table("bronze")))
     w = w.option("checkpointLocation", paths.checkpoint("bronze")).queryName("bronze")
     return _trigger(w, available_now, every).start()
 
@@ -114,7 +121,7 @@ def quarantine_writer(path: str) -> Callable[[DataFrame, int], None]:
         rejects = landing.rejected_rows(batch)
         if rejects.isEmpty():
             return
-        sinks.insert_new_positions(rejects, path, CLASSIFIED_SCHEMA)
+        sinks.insert_new_positions(rejects, path, CLASSIFIED_SCHEMA, batch=batch)
 
     return write
 
@@ -149,6 +156,20 @@ def read_quarantine(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     return scan_or_empty(spark, paths.table("quarantine"), CLASSIFIED_SCHEMA)
 
 
+def reprocess_quarantine(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Repair quarantined messages and insert those now valid whose id the cleaned table lacks.
+
+    Returns the inserted rows with the reason they had in quarantine. A second
+    run finds their ids in the table and inserts nothing.
+    """
+    mended = landing.valid_rows(repair.repaired(read_quarantine(spark, paths)))
+    silver = scan_or_empty(spark, paths.table("silver"), SILVER_SCHEMA)
+    # stored, because the insert changes the table these rows are compared with
+    recovered = cleansing.new_keys(cleansing.dedup_transactions(mended), silver).checkpoint()
+    sinks.insert_new_keys(recovered.select(*SILVER_COLUMNS), paths.table("silver"), SILVER_SCHEMA)
+    return recovered.select(*SILVER_COLUMNS, "quarantined_for")
+
+
 # gold
 GOLD = {
     "merchant_metrics": lambda s: gold.merchant_metrics(s),
@@ -176,10 +197,10 @@ def read_gold(spark: SparkSession, paths: LayerPaths, name: str) -> DataFrame:
 # dead letters, enrichment, bounded-state dedup
 def dead_letter_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        letters = publish.dead_letters(landing.rejected_rows(batch))
+        letters = publish.dead_letters(landing.rejected_rows(landing.classify(landing.land(batch))))
         if letters.isEmpty():
             return
-        sinks.insert_new_positions(letters, path, DEAD_LETTER_SCHEMA)
+        sinks.insert_new_positions(letters, path, DEAD_LETTER_SCHEMA, batch=topic_positions(batch))
 
     return write
 
@@ -187,8 +208,7 @@ def dead_letter_writer(path: str) -> Callable[[DataFrame, int], None]:
 def stream_dead_letters(spark: SparkSession, topic: DataFrame, paths: LayerPaths, available_now: bool = True,
                         every: str = "30 seconds") -> StreamingQuery:
     """Classify topic messages as they arrive and write each reject once to the dead-letter folder."""
-    classified = landing.classify(landing.land(topic))
-    w = classified.writeStream.foreachBatch(dead_letter_writer(paths.table("dead_letters")))
+    w = topic.writeStream.foreachBatch(dead_letter_writer(paths.table("dead_letters")))
     w = w.option("checkpointLocation", paths.checkpoint("dead_letters")).queryName("dead_letters")
     return _trigger(w, available_now, every).start()
 
