@@ -14,10 +14,16 @@ Then all pairs that may still be similar *and* lie in different components are
 verified. Pairs inside a component cannot change the result, so no link is
 lost.
 
-The global order comes from how often shingles occur, counted in a fixed
-number of hash cells: a shingle of a widely shared passage stands out from its
-cell's usual load and moves to the end of every set. The counts only steer the
-work; the result does not depend on them.
+The global order puts frequent shingles last, so those of a widely shared
+passage leave the prefixes of texts that have little else in common. Every task
+counts its own documents' shingles; the most frequent ones of all tasks are
+known everywhere by rank, the others follow their hash. The counts only steer
+the work; the result does not depend on them.
+
+Where a shingle stands in two sets also bounds what they share: before it at
+most as many as precede it in either set, from it on at most what either still
+holds. Pairs whose sizes need more than that never leave the join, so members
+of a family that are too different do not meet all others.
 
 Defined results: a null or empty text has no shingles and links with nothing;
 rows that share an id count as one document for links; a null id takes part
@@ -39,11 +45,14 @@ from paystream.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-CELL_BITS = 18
+#: Shingles whose rank every task knows.
+RANKED = 1 << 18
+#: Shingles a task counts at once.
+COUNTED = 1 << 22
 #: How many shingles two similar sets must share within their prefixes.
 SHARED = 4
 
-_CELL = np.uint64((1 << CELL_BITS) - 1)
+_FREQUENT = np.uint64(1 << 63)
 # keeps short texts apart from shingles of full length
 _SHORT = np.array([0, *np.random.default_rng(5).integers(1, 1 << 63, 64)], np.uint64)
 
@@ -62,29 +71,40 @@ def _each_set(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield shingles(words[a:b])
 
 
-def cell_ranks(docs: DataFrame) -> np.ndarray:
-    """For every hash cell its place in the order of how many shingles fall into it."""
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """The most frequent shingles, sorted by hash, with their ranks: the rarest has rank 0."""
+
+    def repeated(found: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        often = counts > 1
+        return pa.RecordBatch.from_arrays([pa.array(values[often].astype(np.int64)), pa.array(counts[often])], names=["shingle", "k"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(1 << CELL_BITS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for found in _each_set(batch):
-                np.add.at(loads, (found & _CELL).astype(np.int64), 1)
-        cells = np.flatnonzero(loads)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(loads[cells], pa.int64())], names=["cell", "load"])
-
-    totals = docs.select("text").mapInArrow(count, "cell int, load long").groupBy("cell").agg(F.sum("load").alias("load")).toPandas()
-    loads = np.zeros(1 << CELL_BITS, np.int64)
-    loads[totals["cell"]] = totals["load"]
-    ranks = np.empty(1 << CELL_BITS, np.uint32)
-    ranks[np.argsort(loads, kind="stable")] = np.arange(1 << CELL_BITS)
-    return ranks
-
-
-def in_order(found: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The same set as numbers whose order is the global one: the cell's rank, then the rest of the hash."""
-    rank = ranks[(found & _CELL).astype(np.int64)].astype(np.uint64)
-    return np.sort((rank << np.uint64(64 - CELL_BITS)) | (found >> np.uint64(CELL_BITS)))
+                held.append(found)
+                size += len(found)
+                if size >= COUNTED:
+                    yield repeated(held)
+                    held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    totals = docs.select("text").mapInArrow(count, "shingle long, k long").groupBy("shingle").agg(F.sum("k").alias("k"))
+    top = totals.orderBy(F.desc("k"), "shingle").limit(RANKED).toPandas()["shingle"].to_numpy(np.int64).astype(np.uint64)[::-1]
+    order = np.argsort(top)
+    return np.stack([top[order], order.astype(np.uint64)])
+
+
+def in_order(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The same set as numbers whose order is the global one: hashes of rare shingles, then ranks of frequent ones."""
+    known, ranks = frequent
+    values = found >> np.uint64(1)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+        values = np.where(known[at] == found, _FREQUENT | ranks[at], values)
+    return np.sort(values)
 
 
 def prefix_length(n: int) -> int:
@@ -92,7 +112,7 @@ def prefix_length(n: int) -> int:
     return min(n, n - -(-n * PERCENT // 100) + SHARED)
 
 
-def _sets(docs: DataFrame, ranks: np.ndarray, row: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
+def _sets(docs: DataFrame, frequent: np.ndarray, row: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     types = [pa.list_(pa.int64()) if "array" in part else pa.int64() for part in schema.split(",")]
     names = [part.split()[0] for part in schema.split(",")]
@@ -101,7 +121,7 @@ def _sets(docs: DataFrame, ranks: np.ndarray, row: Callable[[np.ndarray], tuple]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                columns = zip(*[row(in_order(found, ranks)) for found in _each_set(part)])
+                columns = zip(*[row(in_order(found, frequent)) for found in _each_set(part)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], names=["doc_id", *names]
                 )
@@ -118,11 +138,11 @@ def _summary(values: np.ndarray) -> tuple:
     return len(values), _digest(values, 1), _digest(values, 2), _digest(prefix, 3), prefix.astype(np.int64)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough; only texts of documents in a pair are read into sets."""
     pairs = tables.keep(pairs, "shingle-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _sets(docs.join(wanted, "doc_id", "left_semi"), ranks, lambda values: (values.astype(np.int64),), "items array<long>")
+    sets = _sets(docs.join(wanted, "doc_id", "left_semi"), frequent, lambda values: (values.astype(np.int64),), "items array<long>")
     sets = tables.keep(sets, "shingle-full")
     left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("_b"))
@@ -135,22 +155,31 @@ def _may_match(n: str, m: str) -> F.Column:
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
 
 
+def _needed(n: str, m: str) -> F.Column:
+    """How many shingles two similar sets of these sizes share at least."""
+    return F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
+
+
+def _room(i: str, j: str, n: str, m: str) -> F.Column:
+    """Whether sets that share the shingle at these places can still be similar."""
+    return F.least(i, j) + F.least(F.col(n) - F.col(i), F.col(m) - F.col(j)) >= _needed(n, m)
+
+
 def _enough(shared: str, n: str, m: str) -> F.Column:
     """Whether two sets can still be similar that share so many shingles within their prefixes.
 
     What lies behind a prefix adds at most its own length to the intersection.
     """
-    needed = F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
     behind = F.greatest(F.lit(0), F.ceil(PERCENT * F.greatest(n, m) / 100) - SHARED)
-    return F.col(shared) >= needed - behind
+    return F.col(shared) >= _needed(n, m) - behind
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document; the component is its smallest id."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    ranks = cell_ranks(docs)
+    frequent = frequent_shingles(docs)
     sets = tables.keep(
-        _sets(docs, ranks, _summary, "n long, hash_a long, hash_b long, prefix_hash long, prefix array<long>"), "shingle-sets"
+        _sets(docs, frequent, _summary, "n long, hash_a long, hash_b long, prefix_hash long, prefix array<long>"), "shingle-sets"
     )
     filled = sets.where("n > 0 AND doc_id IS NOT NULL")
     # a member stands for all documents with the same set, a group for all members with the same prefix and size
@@ -160,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members.join(groups.select("n", "prefix_hash", "grp"), ["n", "prefix_hash"]).select("member", "grp", "n"), "shingle-groups"
     )
 
-    entries = groups.select("grp", F.explode("prefix").alias("shingle"))
+    entries = groups.select("grp", F.posexplode("prefix").alias("place", "shingle"))
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     met = tables.keep(entries.join(common, "shingle"), "shingle-entries")
 
@@ -177,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("grp", "best.hub.grp")
     )
     first = inside.where("member <> grp").select("member", "grp").union(hub_pairs).toDF("a", "b")
-    links = _verified(first, docs, ranks)
+    links = _verified(first, docs, frequent)
     labels = connected_components(links)
 
     # what may still connect two components
@@ -186,13 +215,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "shingle-parts",
     )
     parts = placed.select("grp", "n", "part").distinct()
-    spots = met.select("shingle", "grp").join(parts, "grp")
+    spots = met.select("shingle", "place", "grp").join(parts, "grp")
     split = spots.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     spots = spots.join(split.select("shingle"), "shingle", "left_semi")
-    x = spots.select("shingle", F.col("grp").alias("x"), F.col("n"), F.col("part").alias("p"))
-    y = spots.select("shingle", F.col("grp").alias("y"), F.col("n").alias("m"), F.col("part").alias("q"))
+    x = spots.select("shingle", F.col("place").alias("i"), F.col("grp").alias("x"), F.col("n"), F.col("part").alias("p"))
+    y = spots.select("shingle", F.col("place").alias("j"), F.col("grp").alias("y"), F.col("n").alias("m"), F.col("part").alias("q"))
     across = (
-        x.join(y, "shingle").where(F.col("p") < F.col("q")).where(_may_match("n", "m"))
+        x.join(y, "shingle").where(F.col("p") < F.col("q")).where(_may_match("n", "m")).where(_room("i", "j", "n", "m"))
         .groupBy("x", "p", "n", "y", "q", "m").agg(F.count(F.lit(1)).alias("k"))
         .where(_enough("k", "n", "m")).select("x", "p", "y", "q")
     )
@@ -201,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     two = placed.select(F.col("grp").alias("y"), F.col("part").alias("q"), F.col("member").alias("b"))
     rest = across.union(within).distinct().join(one, ["x", "p"]).join(two, ["y", "q"]).select("a", "b", "p", "q")
     # only whole components are left to connect, of which few are linked to others
-    merged = connected_components(_verified(rest, docs, ranks).select("p", "q"))
+    merged = connected_components(_verified(rest, docs, frequent).select("p", "q"))
     final = placed.join(merged, placed["part"] == merged["node"], "left").select("member", F.coalesce("component", "part").alias("component_id"))
     found = members.join(final, "member").select("n", "hash_a", "hash_b", "component_id")
     rows = sets.select("doc_id", "n", "hash_a", "hash_b")
