@@ -20,10 +20,9 @@ counts its own documents' shingles; the most frequent ones of all tasks are
 known everywhere by rank, the others follow their hash. The counts only steer
 the work; the result does not depend on them.
 
-Where a shingle stands in two sets also bounds what they share: before it at
-most as many as precede it in either set, from it on at most what either still
-holds. Pairs whose sizes need more than that never leave the join, so members
-of a family that are too different do not meet all others.
+Two similar sets share almost everything, so the first shingle they share must
+stand early in both. Only pairs that meet in such a place leave the join;
+members of a family that are too different do not meet all others.
 
 Defined results: a null or empty text has no shingles and links with nothing;
 rows that share an id count as one document for links; a null id takes part
@@ -36,7 +35,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystream.llm import tables
@@ -160,9 +159,15 @@ def _needed(n: str, m: str) -> F.Column:
     return F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
 
 
-def _room(i: str, j: str, n: str, m: str) -> F.Column:
-    """Whether sets that share the shingle at these places can still be similar."""
-    return F.least(i, j) + F.least(F.col(n) - F.col(i), F.col(m) - F.col(j)) >= _needed(n, m)
+def _room(x: str, y: str) -> F.Column:
+    """Whether similar sets can have this shingle as the first one they share.
+
+    Everything they share then follows it in both. ``n`` is a set's size,
+    ``place`` the shingle's place in it and ``most`` how many of its shingles
+    may be shared at all.
+    """
+    sides = [F.least(F.col(f"{s}.n") - F.col(f"{s}.place"), F.col(f"{s}.most")) for s in (x, y)]
+    return F.least(*sides) >= _needed(f"{x}.n", f"{y}.n")
 
 
 def _enough(shared: str, n: str, m: str) -> F.Column:
@@ -218,12 +223,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spots = met.select("shingle", "place", "grp").join(parts, "grp")
     split = spots.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     spots = spots.join(split.select("shingle"), "shingle", "left_semi")
-    x = spots.select("shingle", F.col("place").alias("i"), F.col("grp").alias("x"), F.col("n"), F.col("part").alias("p"))
-    y = spots.select("shingle", F.col("place").alias("j"), F.col("grp").alias("y"), F.col("n").alias("m"), F.col("part").alias("q"))
+    behind = F.greatest(F.lit(0), F.ceil(F.col("n") * PERCENT / 100) - SHARED)
+    spots = spots.withColumn("most", behind + F.count(F.lit(1)).over(Window.partitionBy("grp", "part")))
     across = (
-        x.join(y, "shingle").where(F.col("p") < F.col("q")).where(_may_match("n", "m")).where(_room("i", "j", "n", "m"))
-        .groupBy("x", "p", "n", "y", "q", "m").agg(F.count(F.lit(1)).alias("k"))
-        .where(_enough("k", "n", "m")).select("x", "p", "y", "q")
+        spots.alias("x").join(spots.alias("y"), "shingle").where("x.part < y.part").where(_may_match("x.n", "y.n")).where(_room("x", "y"))
+        .select(F.col("x.grp").alias("x"), F.col("x.part").alias("p"), F.col("y.grp").alias("y"), F.col("y.part").alias("q"))
     )
     within = parts.drop("n").alias("l").join(parts.drop("n").alias("r"), "grp").where("l.part < r.part").select("grp", "l.part", "grp", "r.part").toDF("x", "p", "y", "q")
     one = placed.select(F.col("grp").alias("x"), F.col("part").alias("p"), F.col("member").alias("a"))
