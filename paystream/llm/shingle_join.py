@@ -90,10 +90,24 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         if held:
             yield repeated(held)
 
-    totals = docs.select("text").mapInArrow(count, "shingle long, k long").groupBy("shingle").agg(F.sum("k").alias("k"))
-    top = totals.orderBy(F.desc("k"), "shingle").limit(RANKED).toPandas()["shingle"].to_numpy(np.int64).astype(np.uint64)[::-1]
-    order = np.argsort(top)
-    return np.stack([top[order], order.astype(np.uint64)])
+    totals = tables.keep(
+        docs.select("text").mapInArrow(count, "shingle long, k long").groupBy("shingle").agg(F.sum("k").alias("k")), "shingle-counts"
+    )
+    # how many shingles have about each count tells from which count on they are few enough to be sent around
+    level = F.floor(8 * F.log2("k")).cast("int")
+    few, least, thin = 0, None, 1
+    for size in sorted(totals.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        few += size["n"]
+        if least is not None and few > RANKED:
+            break
+        least, thin = size["level"], -(-few // RANKED)
+    if least is None:
+        return np.empty((2, 0), np.uint64)
+    # thinned out only if the most frequent ones alone are too many
+    top = totals.where((level >= least) & (F.pmod("shingle", F.lit(thin)) == 0)).toPandas().sort_values(["k", "shingle"])
+    known = top["shingle"].to_numpy(np.int64).astype(np.uint64)
+    order = np.argsort(known)
+    return np.stack([known[order], order.astype(np.uint64)])
 
 
 def in_order(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
