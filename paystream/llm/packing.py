@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,35 @@ CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 64
 
 
+class KnownWords(dict):
+    """Token ids by word. A word not met before is encoded when it is looked up.
+
+    Two generations are remembered; the older goes when the newer is full.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(word) <= CACHED_WORD_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins text across white space.
+    """Token ids of whole texts from a tokenizer that never joins text across
+    white space, nor an ASCII letter or digit with the punctuation behind it.
 
     Such a tokenizer gives the same ids for a text as for its white-space
-    separated words one after the other, so words met before are looked up.
-    Two generations of words are remembered; the older goes when the newer is full.
+    separated words one after the other, and for a word as for its body and
+    its closing punctuation, so parts met before are looked up.
     """
 
     def __init__(self, path: str):
@@ -50,25 +74,21 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        found = {w: self._older[w] for w in words if w in self._older}
-        fresh = [w for w in words if w not in found]
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded))
-        if len(self._known) > CACHED_WORDS:
-            self._older, self._known = self._known, {}
-        self._known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_WORD_BYTES)
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.encode().split() for text in texts]
-        ids = [list(map(self._known.get, words)) for words in split]
-        fresh = self._learn({w for words, known in zip(split, ids) for w, i in zip(words, known) if i is None})
-        return [b"".join([fresh[w] if i is None else i for w, i in zip(words, known)]) for words, known in zip(split, ids)]
+        # special tokens are found in the text as it stands, so their characters never part a word
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._closing = "".join(c for c in string.punctuation if c not in special).encode()
+        self._known = KnownWords(self._encode_word)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        body = word.rstrip(self._closing)
+        if len(body) < len(word) and body[-1:].isalnum():
+            return self._known[body] + self._known[word[len(body) :]]
+        (found,) = self._tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        return b"".join(map(self._known.__getitem__, text.encode().split()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -92,8 +112,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, id_co
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 row, start, length, crc, total, kept = [], [], [], [], [], []
-                for i, ids in enumerate(tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
-                    ids += end
+                for i, text in enumerate(part.column("text")):
+                    ids = tokenizer.encode(text.as_py() or "") + end
                     for first in range(0, len(ids), 4 * window):
                         piece = ids[first : first + 4 * window]
                         row.append(i)

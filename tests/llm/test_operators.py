@@ -7,6 +7,8 @@ import itertools
 import os
 import random
 import re
+import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +117,36 @@ def test_best_fit_decreasing_equals_piece_by_piece():
     assert sorted(64 - u for u in used.values()) == sorted(open_windows)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_packed_pieces_equal_the_plain_tokenizer(spark):
+    """Every piece carries the checksum of its slice of the whole text's ids, and sequences have no holes."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(17)
+    words = ["river.", "it's", "x'll!", "Ça", "va?…", "12.5%", "é!", "ΣΑΣ!", "İ.", "a<|endoftext|>,", "五.", "\u00a0b", "\x1c;", "###", "naïve)"]
+    texts = [None, "", "  ", *words, *(" ".join(draw.choices(words, k=k)) for k in (5, 300, 3000)), words[0], words[0]]
+    plain, want = Tokenizer.from_file(path), []
+    for i, text in enumerate(texts):
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [packing.END_TOKEN]
+        want += [(i, at, len(ids[at : at + 2048]), zlib.crc32(struct.pack(f"<{len(ids[at : at + 2048])}I", *ids[at : at + 2048])), len(ids)) for at in range(0, len(ids), 2048)]
+    rows = packing.packed_documents(documents(spark, enumerate(texts)), path).collect()
+    assert sorted((r["doc_id"], r["start"], r["length"], r["ids_crc32"], r["doc_tokens"]) for r in rows) == want
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled.get(r["sequence_id"], 0)
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(filled.values()) <= 2048
+
+
+def test_known_words_forget_only_what_is_old(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 2)
+    encoded = []
+    known = packing.KnownWords(lambda word: encoded.append(word) or word.upper())
+    assert [known[w] for w in (b"a", b"b", b"c", b"a", b"d", b"e", b"a")] == [b"A", b"B", b"C", b"A", b"D", b"E", b"A"]
+    assert encoded == [b"a", b"b", b"c", b"d", b"e"] and len(known) <= 2
+
+
 def test_quality_counts(spark):
     text = "a b c\na b c\nx # é"
     row = quality_rules.profile(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
