@@ -26,11 +26,14 @@ all others; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +43,7 @@ from paystream.llm.words import Block, blocks, mixed
 LENGTH = 100
 GRAM = 40
 MOST_SEGMENTS = 5_000
-BLOCK = 1 << 20
+BLOCK = 1 << 18  # bytes worked on together: small enough for a processor's cache
 
 _STEP = 0x9E3779B97F4A7C15
 _LOW = np.uint64((1 << 31) - 1)
@@ -99,8 +102,10 @@ def segments(block: Block) -> tuple[np.ndarray, ...]:
 def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Group every position of ``data`` by the ``length`` bytes that follow: equal numbers, equal strings.
 
-    The suffixes are sorted; ``parted[i]`` says that suffix ``i`` and the one
-    before it are known to differ. At each level an interval of suffixes that
+    The suffixes are sorted by doubling the bytes compared. The last but one
+    sort leaves intervals of suffixes that share ``size`` bytes; ``parted[i]``
+    says that suffix ``i`` and the one before it are known to differ. From
+    there the common prefixes grow byte by byte: an interval of suffixes that
     share a prefix is extended by the letter in front of it: two neighbours with
     the same first letter part at ``level + 1`` if the suffixes behind that
     letter parted by ``level``.
@@ -113,25 +118,28 @@ def repeated_starts(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     order, size = np.argsort(key, kind="stable"), 8
     rank = np.empty(n, np.int64)
     rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
+    shared, coarse = 1, data
     while size < length:
+        shared, coarse = size, rank.copy()
         behind = np.zeros(n, np.int64)
         behind[: max(n - size, 0)] = rank[size:] + 1
         pair = rank * (n + 1) + behind
         order = np.argsort(pair, kind="stable")
         rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[:1]]) != 0)
         size *= 2
-    place = np.empty(n + 1, np.int64)
-    place[order] = np.arange(n)
+    place = np.empty(n + 1, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
     place[n] = -1  # behind the last letter
     follower = place[order + 1]
-    first = data[order]
+    first = coarse[order]
     parted = np.ones(n, bool)
     parted[1:] = first[1:] != first[:-1]
     open_ = np.flatnonzero(~parted)
-    for _ in range(1, length):
+    known = np.zeros(n + 1, np.int32)  # known[i + 1]: partings up to suffix i
+    for _ in range(shared, length):
         if not len(open_):
             break
-        known = np.concatenate([[0], np.cumsum(parted)])  # known[i + 1]: partings up to suffix i
+        np.cumsum(parted, out=known[1:])
         low, high = follower[open_ - 1], follower[open_]
         apart = (known[np.maximum(low, high) + 1] > known[np.minimum(low, high) + 1]) | (low < 0) | (high < 0)
         parted[open_[apart]] = True
@@ -230,26 +238,39 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.union(found).union(rest)
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What is left of ``data`` without ``spans`` (which may overlap), and the number of runs removed."""
+    kept, runs, at = [], 0, -1
+    for start, end in sorted(spans):
+        if start > at:
+            kept.append(data[max(at, 0) : start])
+            runs += 1
+        at = max(at, end)
+    kept.append(data[max(at, 0) :])
+    return b"".join(kept), runs
+
+
+def _without(batches: Iterator[pa.RecordBatch], with_kept: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        lists = batch.column("spans")
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_pylist()
+        flat = lists.flatten()
+        spans = zip(flat.field("start").to_pylist(), flat.field("end").to_pylist())
         out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            data, kept, removed, runs, at = (text or "").encode(), [], 0, 0, -1
-            for span in sorted((s["start"], s["end"]) for s in spans or []):
-                if span[0] > at:
-                    kept.append(data[max(at, 0) : span[0]])
-                    runs, removed, at = runs + 1, removed + span[1] - span[0], span[1]
-                elif span[1] > at:
-                    removed, at = removed + span[1] - at, span[1]
-            kept.append(data[max(at, 0) :])
-            out.append((len(data), removed, runs, b"".join(kept)))
-        columns = [pa.array(c) for c in zip(*out)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns[:3], pa.array([hashlib.sha256(r[3]).hexdigest() for r in out]), columns[3]],
-                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` of every document; ``kept`` holds the bytes that stay."""
+        for text, many in zip(batch.column("text"), sizes):
+            data = text.as_py().encode()
+            kept, runs = _cut_out(data, list(itertools.islice(spans, many))) if many else (data, 0)
+            out.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept if with_kept else None))
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+        columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, types)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_kept: bool = True) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` of every document.
+
+    ``kept`` holds the bytes that stay; it is null unless ``with_kept``.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     # neighbouring segments overlap: join the spans of a document before they travel with its text
@@ -258,9 +279,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fresh = spans.distinct().withColumn("reach", F.max("end").over(before)).where("reach IS NULL OR end > reach")
     lists = fresh.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     rows = docs.join(lists, ["id", "mark"], "left").select("doc_id", "text", "spans")
-    return rows.mapInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return rows.mapInArrow(functools.partial(_without, with_kept=with_kept), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages of 100 bytes and more leaves of every document."""
-    return remove_repeats(tables.read(spark, tables_dir, "documents")).drop("kept")
+    return remove_repeats(tables.read(spark, tables_dir, "documents"), with_kept=False).drop("kept")

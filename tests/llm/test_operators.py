@@ -10,6 +10,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,19 @@ def test_repeated_passages(spark):
     assert got == want and want[2][0] and want[3][0]
 
 
+def test_equal_strings_of_a_given_length_share_a_number():
+    draw = random.Random(23)
+    data = "".join(draw.choices("ab", k=300)) + "ab" * 120
+    data = (data + data[40:260] + "a" * 130).encode()
+    for length in (9, 64, 100):
+        numbers = repeated_passages.repeated_starts(np.frombuffer(data, np.uint8), length)
+        by_text, by_number = {}, {}
+        for at in range(len(data) - length + 1):
+            by_text.setdefault(data[at : at + length], []).append(at)
+            by_number.setdefault(numbers[at], []).append(at)
+        assert sorted(by_text.values()) == sorted(by_number.values())
+
+
 def test_shards_are_minimax():
     sizes = [9, 7, 5, 4, 4, 3, 2, 2, 1]
     cuts = itertools.combinations(range(1, len(sizes)), 2)
