@@ -17,6 +17,7 @@ from paystream.functions.timebuckets import shift
 from paystream.operators import (
     analytics,
     card_activity,
+    cases,
     enrichment,
     faults,
     gold,
@@ -394,3 +395,18 @@ def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     silver = _layers(spark, tables_dir).stored_silver("card_id", "merchant_id", "kafka_timestamp")
     return card_activity.common_purchase_points(silver, gold.velocity_alerts(silver))
+
+
+def card_risk_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    # every kind of alert reads silver: parse the topic once
+    layers = _layers(spark, tables_dir).narrowed()
+    silver, alerts = layers.silver, layers.velocity_alerts
+    return cases.card_risk_cases(
+        silver,
+        episodes=sequences.velocity_alert_episodes(alerts),
+        hops=sequences.country_hop_alerts(silver).checkpoint(),
+        bursts=sequences.repeat_charge_bursts(silver),
+        outliers=sequences.amount_outliers(silver).checkpoint(),
+        rings=graph.card_merchant_rings(silver, alerts),
+    )
