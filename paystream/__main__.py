@@ -49,6 +49,7 @@ STREAMING = {
     "reprocess_quarantine": stream_jobs.reprocess_quarantine,
     "republish_and_rebuild": stream_jobs.republish_and_rebuild,
     "stream_enriched_silver": stream_jobs.stream_enriched_silver,
+    "stream_card_profiles": stream_jobs.stream_card_profiles,
     "dedup_within_watermark": stream_jobs.dedup_within_watermark,
 }
 

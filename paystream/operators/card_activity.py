@@ -1,4 +1,4 @@
-"""Per-card sessions, recovered declines and merchants shared by misused cards.
+"""Per-card sessions, profiles, recovered declines and merchants shared by misused cards.
 
 Payments are combined into short time buckets before anything is ordered or
 joined, so a card or merchant with very many payments costs one row per bucket.
@@ -68,6 +68,26 @@ def decline_recovery(silver: DataFrame) -> DataFrame:
     )
 
 
+def card_profiles(silver: DataFrame) -> DataFrame:
+    """One row per card: its totals and its latest payment, ties going to the greatest transaction id.
+
+    Works on a table and on a stream. Every total combines in any order, so
+    neither the order of arrival nor the end of a batch changes the result.
+    """
+    latest = F.max(F.struct("kafka_timestamp", "transaction_id", "merchant_id", "country", "status"))
+    found = silver.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("status") == F.lit("DECLINED")).alias("declines"),
+        F.coalesce(F.sum(F.when(F.col("status") == F.lit("APPROVED"), F.col("amount"))), F.lit(0.0)).alias("approved_amount"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        latest.alias("_latest"),
+    )
+    newest = {"last_seen": "kafka_timestamp", "last_transaction_id": "transaction_id", "last_merchant_id": "merchant_id", "last_country": "country", "last_status": "status"}
+    return found.select(
+        "card_id", "payments", "declines", "approved_amount", "first_seen", *[F.col("_latest")[field].alias(name) for name, field in newest.items()]
+    )
+
+
 def common_purchase_points(silver: DataFrame, alerts: DataFrame, least_cards: int = 2) -> DataFrame:
     """Merchants that several cards visited before their first velocity alert.
 

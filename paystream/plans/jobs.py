@@ -27,6 +27,7 @@ from paystream.operators import (
     quality,
     reports,
     restatement,
+    risk_features,
     sequences,
     sketches,
     topic_audit,
@@ -397,6 +398,12 @@ def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_activity.common_purchase_points(silver, gold.velocity_alerts(silver))
 
 
+def payment_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    columns = ("transaction_id", "card_id", "merchant_id", "status", "amount", "kafka_timestamp")
+    return risk_features.payment_risk_features(_layers(spark, tables_dir).stored_silver(*columns))
+
+
 def card_risk_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     # every kind of alert reads silver: parse the topic once

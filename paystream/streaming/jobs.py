@@ -142,6 +142,12 @@ def stream_enriched_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths.table("enriched_silver"))
 
 
+def stream_card_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = ingest(spark, tables_dir)
+    pipeline.run(pipeline.stream_card_profiles(spark, paths))
+    return pipeline.read_card_profiles(spark, paths)
+
+
 def dedup_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = new_run(spark)
     pipeline.run(pipeline.stream_bronze(topic(spark, TableSet(tables_dir)), paths))

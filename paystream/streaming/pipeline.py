@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paystream.operators import cleansing, enrichment, gold, landing, publish, repair
+from paystream.operators import card_activity, cleansing, enrichment, gold, landing, publish, repair
 from paystream.schemas import BRONZE_SCHEMA, CLASSIFIED_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
-from paystream.sources import sinks
+from paystream.sources import sinks, snapshots
 from paystream.sources.tables import scan_or_empty
 
 WATERMARK_DELAY = "10 minutes"
@@ -194,6 +194,29 @@ def read_gold(spark: SparkSession, paths: LayerPaths, name: str) -> DataFrame:
     return spark.read.parquet(paths.table(name))
 
 
+# card profiles
+def stream_card_profiles(spark: SparkSession, paths: LayerPaths, available_now: bool = True, every: str = "1 minute",
+                         max_files: int | None = None) -> StreamingQuery:
+    """Keep one row per card current as cleaned payments arrive.
+
+    The stream's state holds the cards' totals, so a batch reads only its own
+    payments, however late they are. The stored table is written anew after
+    each batch: its size follows the number of cards, not of payments.
+    """
+    options = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    silver = table_stream(spark, paths.table("silver"), SILVER_SCHEMA, options=options)
+    w = card_activity.card_profiles(silver).writeStream.outputMode("complete")
+    w = w.foreachBatch(snapshots.snapshot_writer(paths.table("card_profiles")))
+    w = w.option("checkpointLocation", paths.checkpoint("card_profiles")).queryName("card_profiles")
+    return _trigger(w, available_now, every).start()
+
+
+def read_card_profiles(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """The current profiles; before the first payment there are none."""
+    stored = snapshots.read_latest(spark, paths.table("card_profiles"))
+    return stored if stored is not None else card_activity.card_profiles(spark.createDataFrame([], SILVER_SCHEMA))
+
+
 # dead letters, enrichment, bounded-state dedup
 def dead_letter_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
