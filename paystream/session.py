@@ -7,6 +7,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "paystream", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with UTC time, adaptive execution and the UI off.
 
@@ -21,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "paystream", shuffl
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # stream state, such as the ids already cleaned, may outgrow memory
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -12,8 +12,9 @@ them to the keys of the batch, so history is not shuffled:
 * position keys (partition, offset) grow with time, so the table scan is
   filtered to the batch's offset range in each topic partition and Parquet
   statistics skip old files;
-* transaction ids are random, so the table's id column is semi-joined with the
-  batch's ids.
+* transaction ids are random. The cleaning stream keeps the ids it has seen in
+  its state and names the new ones by position, so it too reads only offset
+  ranges. Single inserts semi-join the table's id column with their ids.
 
 Each table has one kind of writer (these batch appends), so batch readers
 and file-stream readers see the same files. The design assumes one writer
@@ -26,10 +27,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystream.schemas import POSITION_COLUMNS
 from paystream.sources.tables import scan_or_empty
 
 # Most topic partitions whose offset ranges are pushed to the scan one by one.
@@ -55,30 +57,52 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def within_offsets(batch: DataFrame, positions: Sequence[str] = POSITION_COLUMNS) -> Column | None:
+    """A filter for the offsets that a batch spans in each topic partition, or None for an empty batch."""
+    partition_col, offset_col = positions
+    # one row per topic partition in the batch: bounded by the topic's partition count
+    bounds = batch.groupBy(partition_col).agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).collect()
+    if not bounds:
+        return None
+    if len(bounds) > MAX_RANGE_TERMS:
+        return F.col(offset_col).between(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds))
+    return reduce(or_, [(F.col(partition_col) == F.lit(b[partition_col])) & F.col(offset_col).between(b["lo"], b["hi"]) for b in bounds])
+
+
 def insert_new_positions(rows: DataFrame, path: str, schema: T.StructType,
-                         positions: Sequence[str] = ("kafka_partition", "kafka_offset"), batch: DataFrame | None = None) -> None:
+                         positions: Sequence[str] = POSITION_COLUMNS, batch: DataFrame | None = None) -> None:
     """Append rows whose topic position the table lacks; copies within the batch land once.
 
     ``batch`` may name the same or more rows by position alone, as they were
     before parsing. The offset ranges then come from a scan of two columns and
     nothing is kept between it and the insert.
     """
-    spark = rows.sparkSession
-    partition_col, offset_col = positions
-    # one row per topic partition in the batch: bounded by the topic's partition count
-    ranges = (batch if batch is not None else rows).groupBy(partition_col)
-    bounds = ranges.agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).collect()
-    if not bounds:
+    in_range = within_offsets(batch if batch is not None else rows, positions)
+    if in_range is None:
         return
-    if len(bounds) <= MAX_RANGE_TERMS:
-        terms = [(F.col(partition_col) == F.lit(b[partition_col])) & F.col(offset_col).between(b["lo"], b["hi"]) for b in bounds]
-        in_range = reduce(or_, terms)
-    else:
-        in_range = F.col(offset_col).between(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds))
-    existing = scan_or_empty(spark, path, schema).filter(in_range).select(*positions)
+    existing = scan_or_empty(rows.sparkSession, path, schema).filter(in_range).select(*positions)
     append(rows.dropDuplicates(list(positions)).join(existing, on=list(positions), how="left_anti"), path)
 
 
+def insert_named(named: DataFrame, source: DataFrame, path: str, schema: T.StructType, key: str = "transaction_id") -> None:
+    """Append the ``source`` rows that ``named`` lists by key and topic position, unless the table holds them.
+
+    Source and table are read only within the offsets that ``named`` spans.
+    """
+    on = [key, *POSITION_COLUMNS]
+    # dealt out as the joins below need it
+    named = named.select(*on).repartition(*on).persist()
+    try:
+        in_range = within_offsets(named)
+        if in_range is None:
+            return
+        existing = scan_or_empty(named.sparkSession, path, schema).filter(in_range).select(*on)
+        rows = source.filter(in_range).join(named.join(existing, on=on, how="left_anti"), on=on, how="left_semi")
+        append(rows.select(*schema.fieldNames()), path)
+    finally:
+        named.unpersist()
+
+
 def insert_new_keys(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str] = ("transaction_id",)) -> None:
     """Append rows whose key the table lacks (insert-only; existing rows are never updated).
 

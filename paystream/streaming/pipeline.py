@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paystream.operators import card_activity, cleansing, enrichment, gold, landing, publish, repair
-from paystream.schemas import BRONZE_SCHEMA, CLASSIFIED_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from paystream.schemas import BRONZE_SCHEMA, CLASSIFIED_SCHEMA, POSITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from paystream.sources import sinks, snapshots
 from paystream.sources.tables import scan_or_empty
 
@@ -104,12 +104,29 @@ def stream_bronze(topic: DataFrame, paths: LayerPaths, available_now: bool = Tru
 
 
 # silver and quarantine
-def silver_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Valid rows, one survivor per id within the batch, inserted only for unseen ids."""
+def first_valid_messages(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Stream of the ids that the cleaned table lacks, each with the position of its surviving message.
+
+    The stream's state holds every id once: whether the cleaned table has it,
+    and its earliest message of the first batch that brought one. The cleaned
+    table is itself a source, so ids from anywhere else become known too, and a
+    replay from a new checkpoint finds all ids known. The work of a batch
+    follows the batch, not the ids ever written.
+    """
+    order = F.struct(F.current_timestamp().alias("batch_time"), *cleansing.ARRIVAL_ORDER)
+    valid = landing.valid_rows(classified_bronze_stream(spark, paths)).select("transaction_id", F.lit(False).alias("_known"), order.alias("_first"))
+    known = table_stream(spark, paths.table("silver"), SILVER_SCHEMA).select("transaction_id", F.lit(True).alias("_known"))
+    seen = valid.unionByName(known, allowMissingColumns=True).groupBy("transaction_id")
+    new = seen.agg(F.max("_known").alias("_known"), F.min("_first").alias("_first")).filter(~F.col("_known"))
+    return new.select("transaction_id", *[F.col("_first")[c].alias(c) for c in POSITION_COLUMNS])
+
+
+def silver_writer(paths: LayerPaths) -> Callable[[DataFrame, int], None]:
+    """Insert the landed messages that a batch names; those a failed attempt has written are left out."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        survivors = cleansing.dedup_transactions(landing.valid_rows(batch))
-        sinks.insert_new_keys(survivors.select(*SILVER_COLUMNS), path, SILVER_SCHEMA)
+        landed = landing.classify(scan_or_empty(batch.sparkSession, paths.table("bronze"), BRONZE_SCHEMA))
+        sinks.insert_named(batch, landed, paths.table("silver"), SILVER_SCHEMA)
 
     return write
 
@@ -137,9 +154,8 @@ def stream_silver(spark: SparkSession, paths: LayerPaths, settled: DataFrame | N
     """Insert new valid transactions into the cleaned table; creates it (from ``settled``) on first use."""
     sinks.ensure_table(spark, paths.table("silver"), settled.select(*SILVER_COLUMNS) if settled is not None else None,
                        SILVER_SCHEMA)
-    stream = classified_bronze_stream(spark, paths)
-    w = stream.writeStream.foreachBatch(writer or silver_writer(paths.table("silver")))
-    w = w.option("checkpointLocation", paths.checkpoint("silver")).queryName("silver")
+    w = first_valid_messages(spark, paths).writeStream.outputMode("update").foreachBatch(writer or silver_writer(paths))
+    w = w.option("checkpointLocation", paths.checkpoint("silver_ids")).queryName("silver")
     return _trigger(w, available_now, every).start()
 
 
