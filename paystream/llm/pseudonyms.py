@@ -23,6 +23,7 @@ one row, repeated or without an id; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,7 +192,11 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """The session's secret; without one a published key is used, with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms use a published key, so anyone can undo them", stacklevel=2)
+    return key or DEFAULT_KEY
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

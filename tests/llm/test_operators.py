@@ -191,6 +191,16 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert got[1]["text"].split()[1] in new and got[2]["text"] is None
 
 
+def test_a_missing_secret_is_reported(spark):
+    with pytest.warns(UserWarning, match="published key"):
+        assert pseudonyms.session_key(spark) == pseudonyms.DEFAULT_KEY
+    spark.conf.set(pseudonyms.KEY_SETTING, "made-up key")
+    try:
+        assert pseudonyms.session_key(spark) == "made-up key"
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_pseudonyms_of_dates_and_telephones_in_other_formats(spark):
     """All values are made up for the test."""
     values = ["31.12.1984", "12/31/1984", "31/12/1984", "1984-12-31", "3.4.1984", "04/03/1984", "+49 30 1234567", "+49301234567", "+33 1 23 45 67 89", "+44 20 7946 0958"]
