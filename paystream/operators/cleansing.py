@@ -38,9 +38,13 @@ def dedup_transactions(
 
 
 def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
-    """Source rows whose key is absent from the target (left anti-join on the keys only)."""
+    """Source rows whose key is absent from the target (left anti-join on the keys only).
+
+    The keys of a stored table look small beside its other columns, so size
+    estimates would send all of them to every task; they are merged instead.
+    """
     keys = list(keys)
-    return source.join(target.select(*keys), on=keys, how="left_anti")
+    return source.join(target.select(*keys).hint("merge"), on=keys, how="left_anti")
 
 
 def refine(settled: DataFrame, classified: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:

@@ -126,6 +126,16 @@ def card_cardinality(silver: DataFrame) -> DataFrame:
     return silver.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("card_id").alias("distinct_cards"))
 
 
+def drawn_from(positions: DataFrame, silver: DataFrame, *columns: str) -> DataFrame:
+    """Cleaned rows whose topic position is among ``positions``.
+
+    There is a position for every message, so they are merged, never sent
+    whole to each task.
+    """
+    landed = positions.select(*POSITION_COLUMNS).hint("merge")
+    return silver.select(*POSITION_COLUMNS, *columns).join(landed, on=list(POSITION_COLUMNS), how="left_semi")
+
+
 def reconcile(bronze_all: DataFrame, quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     """Distinct landed ids minus quarantined rows against cleaned rows drawn from the topic.
 
@@ -139,10 +149,7 @@ def reconcile(bronze_all: DataFrame, quarantine: DataFrame, silver: DataFrame) -
         F.count(F.lit(1)).alias("distinct_ids"),
     )
     quarantined = quarantine.select(F.count(F.lit(1))).scalar()
-    from_topic = silver.select(*POSITION_COLUMNS).join(
-        positions.select(*POSITION_COLUMNS), on=list(POSITION_COLUMNS), how="left_semi"
-    )
-    actual = from_topic.select(F.count(F.lit(1))).scalar()
+    actual = drawn_from(positions, silver).select(F.count(F.lit(1))).scalar()
     # the other two one-row aggregates enter as scalar subqueries
     row = landed.select("bronze_rows", "distinct_ids", quarantined.alias("quarantined"), actual.alias("actual_silver"))
     return row.select(

@@ -59,3 +59,9 @@ def test_gold_aggregates_combine_before_the_shuffle(spark, small_tables):
 def test_topic_audit_windows_are_bounded_by_offset_blocks(spark, small_tables):
     text = plan_text(jobs.out_of_order_messages(spark, small_tables), "simple")
     assert re.search(r"Window \[.*\], \[partition#\d+, block#\d+L\]", text)
+
+
+@pytest.mark.parametrize("name", ["refine_silver", "reconcile_layers"])
+def test_ids_and_positions_are_never_sent_whole_to_every_task(spark, small_tables, name):
+    text = plan_text(getattr(jobs, name)(spark, small_tables), "simple")
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
