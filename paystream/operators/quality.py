@@ -170,7 +170,7 @@ def reconciliation_breaks(bronze_all: DataFrame, quarantine: DataFrame, silver:
     rows drawn from the topic. Rows without an id count as one id.
     """
     landed = distinct_positions(bronze_all.select(*POSITION_COLUMNS, "transaction_id"))
-    cleaned = silver.select(*POSITION_COLUMNS, "transaction_id").join(landed.select(*POSITION_COLUMNS), on=list(POSITION_COLUMNS), how="left_semi")
+    cleaned = drawn_from(landed, silver, "transaction_id")
     layers = ("landed", landed), ("quarantined", quarantine), ("cleaned", cleaned)
     marked = [df.select("transaction_id", F.lit(name).alias("layer")) for name, df in layers]
     counts = marked[0].union(marked[1]).union(marked[2]).groupBy("transaction_id").agg(
