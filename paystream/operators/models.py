@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.timebuckets import HOUR, day_start, hour_start, utc_hour_of_day
+from paystream.functions.timebuckets import DAY, day_start, hour_start, utc_hour_of_day
 
 # Share of transactions (by id hash) held out for evaluation.
 HOLDOUT_BUCKETS = 5  # one in five
@@ -130,6 +130,45 @@ def holdout_auc(scored: DataFrame) -> float:
     return evaluator.evaluate(known.withColumn("declined", F.col("declined").cast("double")))
 
 
+def _zero_filled(hourly: DataFrame) -> DataFrame:
+    """Payments of every hour between a merchant's first and last active one, with the totals of its hour of day.
+
+    ``hourly`` has the active hours, in epoch seconds. Totals come from these
+    alone, as other hours add nothing to them. Each active hour then brings
+    the empty ones up to the next active hour at the same time of day, so the
+    filled hours are never stored, sorted or joined. Hours of day at which a
+    merchant never had a payment are left out: nothing in them departs from 0.
+    """
+    merchant = Window.partitionBy("merchant_id")
+    alike = Window.partitionBy("merchant_id", "hour_of_day")
+    day, hour, paid = F.lit(DAY), F.col("hour"), F.col("payments")
+    spans = hourly.select("*", F.min(hour).over(merchant).alias("lo"), F.max(hour).over(merchant).alias("hi"))
+    # the first and last hour at the same time of day within the merchant's span
+    spans = spans.select(
+        "merchant_id",
+        "hour",
+        "payments",
+        utc_hour_of_day(F.timestamp_seconds(hour)).alias("hour_of_day"),
+        (F.col("lo") + F.pmod(hour - F.col("lo"), day)).alias("first"),
+        (F.col("hi") - F.pmod(F.col("hi") - hour, day)).alias("last"),
+    )
+    begin = F.when(F.lag(hour).over(alike.orderBy("hour")).isNull(), F.col("first")).otherwise(hour)
+    end = F.coalesce(F.lead(hour).over(alike.orderBy("hour")) - day, F.col("last"))
+    totals = spans.select(
+        "merchant_id",
+        "hour",
+        "payments",
+        (F.floor((F.col("last") - F.col("first")) / day) + F.lit(1)).alias("days"),
+        F.sum(paid).over(alike).alias("total"),
+        F.sum(paid.cast("double") * paid).over(alike).alias("squares"),
+        begin.alias("begin"),
+        end.alias("end"),
+    )
+    filled = totals.select("*", F.explode(F.sequence("begin", "end", day.cast("long"))).alias("filled"))
+    payments = F.when(F.col("filled") == hour, paid).otherwise(F.lit(0)).cast("long")
+    return filled.select("merchant_id", F.col("filled").alias("hour"), payments.alias("payments"), "days", "total", "squares")
+
+
 def merchant_volume_anomaly(
     silver: DataFrame, min_days: int = 7, threshold: float = 3.0, min_delta: int = 5
 ) -> DataFrame:
@@ -145,26 +184,12 @@ def merchant_volume_anomaly(
     is at least ``min_delta`` payments away from the mean (so a quiet
     merchant's single payment is not an anomaly).
     """
-    hourly = silver.groupBy("merchant_id", hour_start(F.col("kafka_timestamp")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("payments")
-    )
-    spans = hourly.groupBy("merchant_id").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = spans.select(
-        "merchant_id", F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {HOUR} SECONDS"))).alias("hour_start")
-    )
-    filled = grid.join(hourly, on=["merchant_id", "hour_start"], how="left").withColumn(
-        "payments", F.coalesce(F.col("payments"), F.lit(0)).cast("long")
-    )
-    filled = filled.withColumn("hour_of_day", utc_hour_of_day(F.col("hour_start")))
-    totals = filled.groupBy("merchant_id", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("payments").alias("total"),
-        F.sum(F.col("payments").cast("double") * F.col("payments")).alias("squares"),
-    )
+    hour = F.unix_seconds(hour_start(F.col("kafka_timestamp"))).alias("hour")
+    hourly = silver.groupBy("merchant_id", hour).agg(F.count(F.lit(1)).alias("payments"))
+    filled = _zero_filled(hourly.filter(F.col("merchant_id").isNotNull() & F.col("hour").isNotNull()))
     others = F.col("days") - F.lit(1)
     scored = (
-        filled.join(totals, on=["merchant_id", "hour_of_day"])
-        .filter(others >= F.lit(max(min_days, 2)))
+        filled.filter(others >= F.lit(max(min_days, 2)))
         .withColumn("expected", (F.col("total") - F.col("payments")) / others)
         .withColumn("squares", F.col("squares") - F.col("payments").cast("double") * F.col("payments"))
         .withColumn("variance", (F.col("squares") - others * F.col("expected") * F.col("expected")) / (others - F.lit(1)))
@@ -177,7 +202,7 @@ def merchant_volume_anomaly(
     )
     return flagged.select(
         "merchant_id",
-        "hour_start",
+        F.timestamp_seconds("hour").alias("hour_start"),
         "payments",
         "expected",
         "stddev",

@@ -236,6 +236,30 @@ def test_volume_anomaly_needs_only_a_week_of_other_days(spark):
     assert [r["payments"] for r in models.merchant_volume_anomaly(build(spark, times)).collect()] == [63]
 
 
+def test_volume_anomaly_finds_empty_hours_at_any_place(spark):
+    # made-up history: eight payments in each morning hour of ten days, none in two of them, and a busier last day
+    from test_windows import silver_rows as build
+
+    from paystream.operators import models
+
+    quiet = {(3, 9), (4, 9)}
+    times = [f"2026-03-{d:02d} {h:02d}:{m:02d}:00" for d in range(1, 11) for h in (8, 9, 10) if (d, h) not in quiet for m in range(0, 56, 7)]
+    times += ["2026-02-28 23:30:00", "2026-03-11 09:30:00"]
+    counts = {}
+    for at in (dt.datetime.fromisoformat(t).replace(minute=0) for t in times):
+        counts[at] = counts.get(at, 0) + 1
+    expected, at = [], min(counts)
+    while at <= max(counts):
+        others = [counts.get(t, 0) for k in range(-20, 21) if k and min(counts) <= (t := at + dt.timedelta(days=k)) <= max(counts)]
+        paid, mean = counts.get(at, 0), sum(others) / len(others)
+        spread = math.sqrt(max(sum((n - mean) ** 2 for n in others) / (len(others) - 1), mean, 1.0))
+        if len(others) >= 7 and abs(paid - mean) >= max(2 * spread, 5):
+            expected.append((at, paid, round(mean, 9), round(spread, 9)))
+        at += dt.timedelta(hours=1)
+    found = models.merchant_volume_anomaly(build(spark, times), threshold=2.0).collect()
+    assert expected and sorted((r["hour_start"].replace(tzinfo=None), r["payments"], round(r["expected"], 9), round(r["stddev"], 9)) for r in found) == expected
+
+
 def test_repeat_charge_pass_streams_a_long_run():
     # made-up charges, one a minute: each batch is answered before the next one is read
     read = []

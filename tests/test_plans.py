@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from paystream.operators import models
 from paystream.plans import jobs
+from paystream.sources.tables import TableSet
 
 
 @pytest.fixture(autouse=True)
@@ -65,3 +67,9 @@ def test_topic_audit_windows_are_bounded_by_offset_blocks(spark, small_tables):
 def test_ids_and_positions_are_never_sent_whole_to_every_task(spark, small_tables, name):
     text = plan_text(getattr(jobs, name)(spark, small_tables), "simple")
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_volume_anomaly_neither_joins_nor_sorts_the_filled_hours(spark, small_tables):
+    text = plan_text(models.merchant_volume_anomaly(TableSet(small_tables).settled(spark)), "simple")
+    filled = text.index("Generate explode(sequence(")
+    assert "Join" not in text and "Exchange" not in text[:filled] and "Sort" not in text[:filled]
