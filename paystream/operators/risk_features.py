@@ -29,24 +29,33 @@ def changes(silver: DataFrame, key: str, spans: dict[int, dict[str, Column]]) ->
     return silver.select(key, F.inline(F.array(*[change(after) for after in (0, *spans)])))
 
 
-def totals_before(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+def totals_before(rows: DataFrame, changed: DataFrame, key: str, latest: str | None = None) -> DataFrame:
     """``rows`` with the totals of all strictly earlier changes of their key.
 
     Totals run within an hour and start from those of the hours before, so a
-    busy key is spread over tasks by the hour.
+    busy key is spread over tasks by the hour. Of the column ``latest`` the
+    greatest earlier value is kept instead of a total.
     """
     names = [c for c in changed.columns if c not in (key, "kafka_timestamp")]
+
+    def gathered(name: str) -> Column:
+        return F.max(name) if name == latest else F.sum(name)
+
+    def combined(name: str) -> Column:
+        if name == latest:
+            return F.greatest(name, f"_start_{name}").alias(name)
+        return (F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"_start_{name}"), F.lit(0))).alias(name)
+
     hour = hour_start(F.col("kafka_timestamp")).alias("_hour")
     earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = changed.groupBy(key, hour).agg(*[F.sum(n).alias(n) for n in names])
-    start = hours.select(key, "_hour", *[F.sum(n).over(earlier_hours).alias(f"_start_{n}") for n in names])
+    hours = changed.groupBy(key, hour).agg(*[gathered(n).alias(n) for n in names])
+    start = hours.select(key, "_hour", *[gathered(n).over(earlier_hours).alias(f"_start_{n}") for n in names])
 
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(changed, allowMissingColumns=True).select("*", hour)
     in_hour = Window.partitionBy(key, "_hour").orderBy(F.unix_micros("kafka_timestamp")).rangeBetween(Window.unboundedPreceding, -1)
-    running = timeline.select(*rows.columns, "_asks", "_hour", *[F.sum(n).over(in_hour).alias(n) for n in names]).filter("_asks")
-    none = F.lit(0)
-    totals = [(F.coalesce(F.col(n), none) + F.coalesce(F.col(f"_start_{n}"), none)).alias(n) for n in names]
-    return running.join(start, on=[key, "_hour"], how="left").select(*rows.columns, *totals)
+    running = timeline.select(*rows.columns, "_asks", "_hour", *[gathered(n).over(in_hour).alias(n) for n in names]).filter("_asks")
+    # both sides grow with the payments, so neither is sent whole to every task
+    return running.join(start.hint("merge"), on=[key, "_hour"], how="left").select(*rows.columns, *map(combined, names))
 
 
 def merchants_in_use(visits: DataFrame, span: int = DAY) -> DataFrame:
@@ -69,17 +78,6 @@ def merchants_in_use(visits: DataFrame, span: int = DAY) -> DataFrame:
     return marked.select("card_id", F.inline(both)).filter(F.col("merchants_24h").isNotNull())
 
 
-def previous_payment(rows: DataFrame) -> DataFrame:
-    """``rows`` with the time of the card's latest strictly earlier payment, found within the hour or in the hours before."""
-    hour = hour_start(F.col("kafka_timestamp")).alias("_hour")
-    earlier_hours = Window.partitionBy("card_id").orderBy("_hour").rowsBetween(-1, -1)
-    last = rows.groupBy("card_id", hour).agg(F.max("kafka_timestamp").alias("_last"))
-    before = last.select("card_id", "_hour", F.max("_last").over(earlier_hours).alias("_before"))
-    in_hour = Window.partitionBy("card_id", "_hour").orderBy(F.unix_micros("kafka_timestamp")).rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.select("*", hour).withColumn("_previous", F.max("kafka_timestamp").over(in_hour))
-    return found.join(before, on=["card_id", "_hour"], how="left").select(*rows.columns, F.coalesce("_previous", "_before").alias("_previous"))
-
-
 def payment_risk_features(silver: DataFrame) -> DataFrame:
     """One row per cleaned payment; only payments received strictly earlier count for it.
 
@@ -100,10 +98,13 @@ def payment_risk_features(silver: DataFrame) -> DataFrame:
     visits = silver.groupBy("card_id", "merchant_id", hour_start(at).alias("_hour")).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
     first_visits = silver.groupBy("card_id", "merchant_id").agg(F.min(at).alias("_first_visit"))
 
-    rows = previous_payment(silver.select("transaction_id", "card_id", "merchant_id", "kafka_timestamp"))
-    rows = rows.join(first_visits, on=["card_id", "merchant_id"], how="left")
+    rows = silver.select("transaction_id", "card_id", "merchant_id", "kafka_timestamp")
+    rows = rows.join(first_visits.hint("merge"), on=["card_id", "merchant_id"], how="left")
     rows = totals_before(rows, of_merchant, "merchant_id")
-    rows = totals_before(rows, of_card.unionByName(merchants_in_use(visits), allowMissingColumns=True), "card_id")
+    # a change that adds a payment also says when the card last paid
+    of_card = of_card.withColumn("_previous", F.when(F.col("payments_24h") > 0, at))
+    of_card = of_card.unionByName(merchants_in_use(visits), allowMissingColumns=True)
+    rows = totals_before(rows, of_card, "card_id", latest="_previous")
     return rows.select(
         "transaction_id",
         "payments_5m",

@@ -63,7 +63,7 @@ def test_topic_audit_windows_are_bounded_by_offset_blocks(spark, small_tables):
     assert re.search(r"Window \[.*\], \[partition#\d+, block#\d+L\]", text)
 
 
-@pytest.mark.parametrize("name", ["refine_silver", "reconcile_layers", "reconciliation_breaks"])
+@pytest.mark.parametrize("name", ["refine_silver", "reconcile_layers", "reconciliation_breaks", "payment_risk_features"])
 def test_ids_and_positions_are_never_sent_whole_to_every_task(spark, small_tables, name):
     text = plan_text(getattr(jobs, name)(spark, small_tables), "simple")
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
