@@ -23,7 +23,7 @@ per table; use a transactional table format where several writers share one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -84,10 +84,12 @@ def insert_new_positions(rows: DataFrame, path: str, schema: T.StructType,
     append(rows.dropDuplicates(list(positions)).join(existing, on=list(positions), how="left_anti"), path)
 
 
-def insert_named(named: DataFrame, source: DataFrame, path: str, schema: T.StructType, key: str = "transaction_id") -> None:
+def insert_named(named: DataFrame, source: DataFrame, path: str, schema: T.StructType, key: str = "transaction_id",
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append the ``source`` rows that ``named`` lists by key and topic position, unless the table holds them.
 
     Source and table are read only within the offsets that ``named`` spans.
+    ``finish`` adds the columns that the source lacks, to the listed rows only.
     """
     on = [key, *POSITION_COLUMNS]
     # dealt out as the joins below need it
@@ -98,7 +100,7 @@ def insert_named(named: DataFrame, source: DataFrame, path: str, schema: T.Struc
             return
         existing = scan_or_empty(named.sparkSession, path, schema).filter(in_range).select(*on)
         rows = source.filter(in_range).join(named.join(existing, on=on, how="left_anti"), on=on, how="left_semi")
-        append(rows.select(*schema.fieldNames()), path)
+        append((finish(rows) if finish else rows).select(*schema.fieldNames()), path)
     finally:
         named.unpersist()
 

@@ -125,8 +125,8 @@ def silver_writer(paths: LayerPaths) -> Callable[[DataFrame, int], None]:
     """Insert the landed messages that a batch names; those a failed attempt has written are left out."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed = landing.classify(scan_or_empty(batch.sparkSession, paths.table("bronze"), BRONZE_SCHEMA))
-        sinks.insert_named(batch, landed, paths.table("silver"), SILVER_SCHEMA)
+        landed = scan_or_empty(batch.sparkSession, paths.table("bronze"), BRONZE_SCHEMA)
+        sinks.insert_named(batch, landed, paths.table("silver"), SILVER_SCHEMA, finish=landing.classify)
 
     return write
 
@@ -135,10 +135,12 @@ def quarantine_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Rejected rows with their reason, once per topic position; an empty batch writes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects = landing.rejected_rows(batch)
-        if rejects.isEmpty():
-            return
-        sinks.insert_new_positions(rejects, path, CLASSIFIED_SCHEMA, batch=batch)
+        # few rows out of many, so the batch is read once
+        rejects = landing.rejected_rows(batch).persist()
+        try:
+            sinks.insert_new_positions(rejects, path, CLASSIFIED_SCHEMA)
+        finally:
+            rejects.unpersist()
 
     return write
 
@@ -161,8 +163,8 @@ def stream_silver(spark: SparkSession, paths: LayerPaths, settled: DataFrame | N
 
 def stream_quarantine(spark: SparkSession, paths: LayerPaths, available_now: bool = True, every: str = "30 seconds",
                       writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    stream = classified_bronze_stream(spark, paths, max_bytes=BATCH_BYTES)
-    w = stream.writeStream.foreachBatch(writer or quarantine_writer(paths.table("quarantine")))
+    rejects = landing.rejected_rows(classified_bronze_stream(spark, paths, max_bytes=BATCH_BYTES))
+    w = rejects.writeStream.foreachBatch(writer or quarantine_writer(paths.table("quarantine")))
     w = w.option("checkpointLocation", paths.checkpoint("quarantine")).queryName("quarantine")
     return _trigger(w, available_now, every).start()
 

@@ -73,3 +73,14 @@ def test_an_insert_reads_only_the_offsets_it_names(spark, workdir):
     for _ in range(2):
         pipeline.silver_writer(paths)(named, 0)
         assert cleaned(spark, paths) == [("t4", 4), ("t6", 6)]
+
+
+def test_only_the_named_messages_are_classified(spark, workdir, monkeypatch):
+    paths = pipeline.LayerPaths(workdir)
+    land(spark, paths, *[(f"t{n}", n, "2026-03-01 10:00:00") for n in range(9)])
+    named = spark.createDataFrame([("t4", 0, 4), ("t6", 0, 6)], "transaction_id string, kafka_partition int, kafka_offset long")
+    classify, classified = landing.classify, []
+    monkeypatch.setattr(landing, "classify", lambda rows: classified.append(rows.count()) or classify(rows))
+    pipeline.silver_writer(paths)(named, 0)
+    assert classified == [2]
+    assert cleaned(spark, paths) == [("t4", 4), ("t6", 6)]

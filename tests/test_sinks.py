@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import event, message, topic
+from pyspark.sql import functions as F
 
 from paystream.operators import landing
 from paystream.schemas import SILVER_COLUMNS, SILVER_SCHEMA
@@ -52,6 +53,22 @@ def test_positions_land_once(spark, workdir):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_a_batch_is_read_once_for_its_rejects(spark, workdir):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(offset):
+        reads.add(1)
+        return True
+
+    # made-up messages: two of the four are no payments
+    msgs = [message(event(transaction_id="a"), 1), message("junk", 2), message(event(transaction_id="b"), 3), message("junk", 4)]
+    batch = landing.classify(landing.land(topic(spark, msgs))).filter(counted.asNondeterministic()("kafka_offset"))
+    pipeline.quarantine_writer(f"{workdir}/quarantine")(batch, 0)
+    assert reads.value == len(msgs)
+    assert sorted(r["kafka_offset"] for r in spark.read.parquet(f"{workdir}/quarantine").collect()) == [2, 4]
+
+
 def test_missing_quarantine_reads_empty(spark, workdir):
     assert pipeline.read_quarantine(spark, pipeline.LayerPaths(workdir)).count() == 0
 
