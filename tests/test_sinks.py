@@ -53,6 +53,17 @@ def test_positions_land_once(spark, workdir):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_landed_messages_are_not_parsed_again(spark, workdir, monkeypatch):
+    land, parsed = landing.land, []
+    monkeypatch.setattr(landing, "land", lambda messages: parsed.append(messages.count()) or land(messages))
+    write = pipeline.bronze_writer(f"{workdir}/bronze")
+    first = [message(event(transaction_id="a"), 1), message(event(transaction_id="a"), 1), message("junk", 2)]
+    for msgs in (first, first, [*first, message(event(transaction_id="b"), 3)]):
+        write(topic(spark, msgs), 0)
+    assert parsed == [2, 0, 1]
+    assert sorted(r["kafka_offset"] for r in spark.read.parquet(f"{workdir}/bronze").collect()) == [1, 2, 3]
+
+
 def test_a_batch_is_read_once_for_its_rejects(spark, workdir):
     reads = spark.sparkContext.accumulator(0)
 
